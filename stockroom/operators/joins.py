@@ -1,0 +1,22 @@
+"""Join helpers that broadcast only sides of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A reference side is broadcast only when a count proves it holds at most
+# this many rows; larger sides take the shuffle (sort-merge) join, which
+# adaptive execution may still convert at run time from measured sizes.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast if a count shows at most ``limit`` rows.
+
+    The count runs one small job on the reference side only. Beyond the
+    limit the frame is returned unchanged and Spark shuffles both sides.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
