@@ -57,3 +57,42 @@ def local_session(cores: int | None = None, shuffle_partitions: int | None = Non
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_shipped: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in the executors' Python workers.
+
+    Needed before code of the package runs on executors (Python data
+    sources, pandas functions). The package's modules are zipped in memory,
+    written to the shared root and added with ``addPyFile``, once per
+    application.
+    """
+    import io
+    import zipfile
+
+    key = (spark.sparkContext.applicationId, package.__name__)
+    if key in _shipped:
+        return
+    root = os.path.dirname(package.__file__)
+    parent = os.path.dirname(root)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for dirpath, _, files in os.walk(root):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    target = f"{shared_root(spark)}/_pyfiles/{package.__name__}-{uuid.uuid4().hex[:12]}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(key)
