@@ -206,3 +206,30 @@ def product_code_conflicts(products: DataFrame) -> DataFrame:
 
 def product_code_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_code_conflicts(RawTables(spark, source_dir).product_catalog)
+
+
+# ------------------------------------------------------ DuckDB statements
+
+SHOP_ORDER_TOTALS_SQL = """
+WITH per_order AS (
+    SELECT order_id, count(*) AS lines, sum(CAST(quantity AS DOUBLE)) AS items,
+           sum(CAST(quantity AS DOUBLE) * CAST(unit_price AS DOUBLE) * (1 - discount)) AS subtotal
+    FROM order_details GROUP BY order_id
+)
+SELECT o.order_id, o.customer_id, CAST(o.status_id AS INTEGER) AS status_id, coalesce(p.lines, 0) AS lines,
+       coalesce(p.items, 0.0) AS items, coalesce(p.subtotal, 0.0) AS subtotal,
+       CAST(o.shipping_fee AS DOUBLE) AS shipping_fee, coalesce(p.subtotal, 0.0) + CAST(o.shipping_fee AS DOUBLE) AS order_total
+FROM shop_orders o LEFT JOIN per_order p USING (order_id)
+"""
+
+PRODUCT_SUPPLIER_LINKS_SQL = """
+SELECT DISTINCT product_id, CAST(trim(part) AS BIGINT) AS supplier_id
+FROM (SELECT product_id, unnest(string_split(supplier_ids, ';')) AS part FROM product_catalog)
+WHERE regexp_matches(trim(part), '^[0-9]+$')
+"""
+
+PRODUCT_CODE_CONFLICTS_SQL = """
+SELECT product_code, list(DISTINCT product_id ORDER BY product_id) AS product_ids, count(DISTINCT product_id) AS product_count
+FROM product_catalog WHERE product_code IS NOT NULL AND product_id IS NOT NULL
+GROUP BY product_code HAVING count(DISTINCT product_id) >= 2
+"""

@@ -118,3 +118,47 @@ def load_constraint_violations_job(spark: SparkSession, source_dir: str) -> Data
     return load_constraint_violations(
         raw.sales_feed, raw.store_master, raw.product_catalog, raw.customer_docs, raw.promotion_list
     )
+
+
+# ------------------------------------------------------ DuckDB statements
+
+DUPLICATE_KEY_CHECK_SQL = """
+WITH per_key AS (SELECT transaction_key, count(*) AS n FROM sales_feed GROUP BY transaction_key)
+SELECT CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS duplicate_count,
+       coalesce(sum(n) FILTER (WHERE n > 1), 0) * 100.0 / sum(n) AS duplicate_percentage,
+       coalesce(sum(n) FILTER (WHERE n > 1), 0) = 0 AS passed
+FROM per_key
+"""
+
+NULL_VALUE_CHECK_SQL = """
+SELECT column_name, null_count, null_count * 100.0 / total AS null_percentage, null_count = 0 AS passed
+FROM (
+    SELECT 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS null_count, count(*) AS total FROM customer_docs
+    UNION ALL SELECT 'email', count(*) FILTER (WHERE email IS NULL), count(*) FROM customer_docs
+    UNION ALL SELECT 'phone', count(*) FILTER (WHERE phone IS NULL), count(*) FROM customer_docs
+    UNION ALL SELECT 'registration_date', count(*) FILTER (WHERE registration_date IS NULL), count(*) FROM customer_docs
+)
+"""
+
+ORPHAN_KEY_CHECK_SQL = """
+WITH pairs AS (
+    SELECT 'sales_feed.store_key' AS child, 'store_master.store_key' AS parent,
+           count(*) FILTER (WHERE store_key IS NULL OR store_key NOT IN (SELECT store_key FROM store_master WHERE store_key IS NOT NULL)) AS orphaned,
+           count(*) AS total FROM sales_feed
+    UNION ALL
+    SELECT 'sales_feed.product_id', 'product_catalog.product_id',
+           count(*) FILTER (WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL)),
+           count(*) FROM sales_feed
+    UNION ALL
+    SELECT 'stock_moves.product_id', 'product_catalog.product_id',
+           count(*) FILTER (WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL)),
+           count(*) FROM stock_moves
+    UNION ALL
+    SELECT 'order_details.order_id', 'shop_orders.order_id',
+           count(*) FILTER (WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)),
+           count(*) FROM order_details
+)
+SELECT child, parent, orphaned AS orphaned_count,
+       CASE WHEN total = 0 THEN 0.0 ELSE orphaned * 100.0 / total END AS orphaned_percentage, orphaned = 0 AS passed
+FROM pairs
+"""

@@ -141,3 +141,33 @@ def reference_stores(stores: DataFrame) -> DataFrame:
 def reference_products(products: DataFrame) -> DataFrame:
     """One reference row per product_id (first distinct row, NULL first)."""
     return first_distinct_row(products, "product_id")
+
+
+# DuckDB statement of the loaded sales, used to check the Spark plan: the
+# latest version per transaction, minus quarantined rows, with amounts
+# computed from the printed decimals and rounded to cents. Reports prepend
+# it as a common table expression named ``loaded``.
+LOADED_SALES_SQL = """
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY transaction_key ORDER BY received_at DESC, batch_id DESC) AS rn
+        FROM sales_feed) WHERE rn = 1
+),
+loaded AS (
+    SELECT
+        transaction_key, store_key, product_id, customer_id, promotion_key, payment_method,
+        CAST(try_strptime(trim(sale_date), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS sale_ts,
+        CAST(try_strptime(trim(sale_date), '%Y-%m-%d %H:%M:%S') AS DATE) AS sale_day,
+        CAST(quantity AS INTEGER) AS quantity,
+        CAST(round(CAST(quantity AS DECIMAL(10,0)) * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(16,6)), 2) AS DECIMAL(10,2)) AS total_amount,
+        CAST(round(CAST(quantity AS DECIMAL(10,0)) * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(16,6))
+              * CAST(CAST(discount_rate AS VARCHAR) AS DECIMAL(9,6)), 2) AS DECIMAL(10,2)) AS discount_amount,
+        CAST(round(CAST(quantity AS DECIMAL(10,0)) * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(16,6))
+              - CAST(quantity AS DECIMAL(10,0)) * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(16,6))
+                * CAST(CAST(discount_rate AS VARCHAR) AS DECIMAL(9,6)), 2) AS DECIMAL(10,2)) AS net_amount
+    FROM latest
+    WHERE quantity IS NOT NULL AND unit_price IS NOT NULL
+      AND try_strptime(trim(sale_date), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockroom.functions import dates, money
 from stockroom.operators.joins import small_side
 from stockroom.plans.inventory import build_fact_inventory
-from stockroom.plans.sales import loaded_sales, reference_products, reference_stores
+from stockroom.plans.sales import LOADED_SALES_SQL, loaded_sales, reference_products, reference_stores
 from stockroom.sources.tables import RawTables
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -666,3 +666,75 @@ def sold_units_reconciliation(sales: DataFrame, moves: DataFrame) -> DataFrame:
 def sold_units_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return sold_units_reconciliation(loaded_sales(raw.sales_feed), raw.stock_moves)
+
+
+# ------------------------------------------------------ DuckDB statements
+# Independent statements of what the reports return, over tables registered
+# under their raw names; tests compare them with the Spark plans.
+
+SALES_TREND_SQL = (
+    "WITH "
+    + LOADED_SALES_SQL
+    + """,
+stores AS (
+    SELECT DISTINCT ON (store_key) store_key, region, store_name FROM store_master
+    ORDER BY store_key, store_name NULLS FIRST, address NULLS FIRST, city NULLS FIRST, state NULLS FIRST,
+             zip_code NULLS FIRST, region NULLS FIRST, store_type NULLS FIRST, opening_date NULLS FIRST,
+             closing_date NULLS FIRST, is_active NULLS FIRST
+),
+products AS (
+    SELECT DISTINCT ON (product_id) product_id, category FROM product_catalog
+    ORDER BY product_id, product_code NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST,
+             subcategory NULLS FIRST, supplier_ids NULLS FIRST, standard_cost NULLS FIRST, list_price NULLS FIRST,
+             base_price NULLS FIRST, unit_price NULLS FIRST, reorder_level NULLS FIRST, target_level NULLS FIRST,
+             discontinued NULLS FIRST
+)
+SELECT CAST(year(sale_day) AS INTEGER) AS year, CAST(quarter(sale_day) AS INTEGER) AS quarter,
+       rpad(strftime(sale_day, '%B'), 9, ' ') AS month_name, region, store_name, category,
+       count(*) AS transaction_count, CAST(sum(quantity) AS BIGINT) AS total_units_sold,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(sum(discount_amount) AS DECIMAL(20,2)) AS total_discounts,
+       CAST(sum(net_amount) AS DECIMAL(20,2)) AS net_revenue,
+       CAST(sum(total_amount) AS DOUBLE) / count(total_amount) AS avg_transaction_value
+FROM loaded JOIN stores USING (store_key) JOIN products USING (product_id)
+GROUP BY ALL
+ORDER BY year, quarter, month_name
+"""
+)
+
+DAILY_STORE_SALES_SQL = (
+    "WITH "
+    + LOADED_SALES_SQL
+    + """
+SELECT store_key, sale_day, count(*) AS transactions, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue, CAST(sum(discount_amount) AS DECIMAL(20,2)) AS discounts,
+       CAST(sum(net_amount) AS DECIMAL(20,2)) AS net_revenue
+FROM loaded GROUP BY store_key, sale_day
+"""
+)
+
+SALES_RETURNS_BY_STORE_SQL = (
+    "WITH "
+    + LOADED_SALES_SQL
+    + """
+SELECT store_key, count(*) AS return_lines, CAST(-sum(quantity) AS BIGINT) AS units_returned,
+       CAST(-sum(total_amount) AS DECIMAL(20,2)) AS refund_value
+FROM loaded WHERE quantity < 0 GROUP BY store_key
+"""
+)
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH counted AS (
+    SELECT epoch_us(received_at) - epoch_us(CAST(try_strptime(trim(sale_date), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)) AS us
+    FROM sales_feed WHERE try_strptime(trim(sale_date), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+),
+bucketed AS (
+    SELECT CASE WHEN us < 0 THEN 'early' WHEN us < 3600e6 THEN 'under_1h' WHEN us < 86400e6 THEN 'under_1d'
+                WHEN us < 7 * 86400e6 THEN 'under_7d' ELSE 'late_7d_plus' END AS bucket, us / 3600e6 AS hours
+    FROM counted
+),
+buckets(bucket) AS (VALUES ('early'), ('under_1h'), ('under_1d'), ('under_7d'), ('late_7d_plus'))
+SELECT b.bucket, count(x.bucket) AS row_count,
+       count(x.bucket) * 100.0 / (SELECT count(*) FROM bucketed) AS share, max(x.hours) AS max_delay_hours
+FROM buckets b LEFT JOIN bucketed x USING (bucket) GROUP BY b.bucket
+"""
