@@ -144,14 +144,19 @@ def reference_products(products: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of the loaded sales, used to check the Spark plan: the
-# latest version per transaction, minus quarantined rows, with amounts
+# latest version per transaction (exact ties broken by the greatest remaining
+# columns, NULL lowest, as the Spark plan does), minus quarantined rows, with amounts
 # computed from the printed decimals and rounded to cents. Reports prepend
 # it as a common table expression named ``loaded``.
 LOADED_SALES_SQL = """
 latest AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (
-            PARTITION BY transaction_key ORDER BY received_at DESC, batch_id DESC) AS rn
+            PARTITION BY transaction_key ORDER BY received_at DESC, batch_id DESC,
+                sale_date DESC NULLS LAST, store_key DESC NULLS LAST, product_id DESC NULLS LAST,
+                customer_id DESC NULLS LAST, promotion_key DESC NULLS LAST, quantity DESC NULLS LAST,
+                unit_price DESC NULLS LAST, discount_rate DESC NULLS LAST, tax_amount DESC NULLS LAST,
+                payment_method DESC NULLS LAST) AS rn
         FROM sales_feed) WHERE rn = 1
 ),
 loaded AS (
