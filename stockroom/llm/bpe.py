@@ -241,7 +241,12 @@ def roundtrip_digests(documents: DataFrame, tokenizer_path: str, doc_id: str = "
     return source.mapInArrow(encode, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def default_tokenizer() -> str:
+    """The word-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def token_roundtrip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts and digests of every document, with the tokenizer in ``TOKENIZER_DIR``."""
     documents = spark.read.parquet(os.path.join(source_dir, "documents.parquet"))
-    return roundtrip_digests(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return roundtrip_digests(documents, default_tokenizer())

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.bpe import shared_tokenizer, worker_encoder
+from stockroom.llm.bpe import default_tokenizer, shared_tokenizer, worker_encoder
 from stockroom.session import ensure_checkpoint_dir
 
 #: Room for the number of a piece within its length in a combined 64-bit key.
@@ -182,4 +182,4 @@ def pack_documents(
 def packed_sequences_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents of the folder packed into sequences of 4,096 ids, with the tokenizer in ``TOKENIZER_DIR``."""
     documents = spark.read.parquet(os.path.join(source_dir, "documents.parquet"))
-    return pack_documents(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(documents, default_tokenizer())

@@ -79,6 +79,8 @@ def find_spans(text: str, patterns: list[tuple[int, re.Pattern, Rule]]) -> list[
     return [(start, end, kind) for start, _, end, kind in sorted(spans)]
 
 
+#: Stands for a removed secret.
+HIDDEN = "[secret removed]"
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("kind", T.StringType())]))
 
 
@@ -135,6 +137,41 @@ def scan_documents(
     return paths.join(ledger.read(version).where(F.size("spans") > 0), "blob", "left").select("doc_id", "blob", "spans")
 
 
+def hide_spans(text: str | None, spans: list | None) -> str | None:
+    """The text with every found span replaced by a mark; spans that overlap share one."""
+    if text is None or spans is None:
+        return text
+    parts, done = [], 0
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], HIDDEN]
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])
+
+
+def hide_secrets(documents: DataFrame, ledger: BlobLedger, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, text: str = "text") -> DataFrame:
+    """All documents with their columns, secrets in the text replaced by a mark."""
+    names = documents.columns
+    packed = documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"),
+        documents[text].alias("text"),
+        F.unhex(F.sha2(F.coalesce(documents[text], F.lit("")), 256)).alias("blob"),
+    )
+    version = rules_version(rules)
+    scan_documents(packed, ledger, rules, doc_id="blob")
+    found = ledger.read(version).where(F.size("spans") > 0)
+
+    @F.pandas_udf("string")
+    def hidden(texts, spans):
+        import pandas as pd
+
+        return pd.Series([hide_spans(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+    joined = packed.join(found, "blob", "left")
+    cleaned = F.when(F.col("spans").isNotNull(), hidden("text", F.coalesce("spans", F.array().cast(SPANS)))).otherwise(F.col("text"))
+    return joined.select(*[cleaned.alias(c) if c == text else F.col("document")[c].alias(c) for c in names])
+
+
 def _joined(spans) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
