@@ -30,7 +30,7 @@ from stockroom.session import ship_package
 
 BUCKETS = 1 << 18
 #: Words whose shapes a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 RUNS = re.compile(r"(.)\1{2,}")
 
 

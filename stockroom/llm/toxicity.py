@@ -40,7 +40,7 @@ DICTIONARY_BYTES = 4096
 #: Gains in bytes that are counted.
 GAINS = range(2, 9)
 SEQUENCE = 5
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class _Gains(dict):
