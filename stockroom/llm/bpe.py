@@ -61,7 +61,7 @@ class WordEncoder:
     ``remembered`` of them.
     """
 
-    def __init__(self, content: bytes, remembered: int = 700_000):
+    def __init__(self, content: bytes, remembered: int = 250_000):
         data = json.loads(content)
         model = data["model"]
         self.mark = model["end_of_word_suffix"]
