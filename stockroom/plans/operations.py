@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import dates, money, text
-from stockroom.operators.joins import small_side
 from stockroom.plans.customers import latest_documents
 from stockroom.plans.sales import reference_products
 from stockroom.sources.tables import RawTables
@@ -33,7 +32,7 @@ def sales_by_dimension(details: DataFrame, orders: DataFrame, dimension: str, pr
         per_product = lines.groupBy("product_id").agg(
             F.sum("amount").alias("amount"), F.count("*").alias("lines"), F.sum("quantity").alias("units")
         )
-        joined = per_product.join(small_side(ref), "product_id")
+        joined = per_product.join(ref, "product_id")
         if dimension == "product":
             return joined.select("product_id", "product_name", "amount", "lines", F.col("units").cast("decimal(28,4)"))
         return joined.groupBy("category").agg(F.sum("amount").alias("amount"), F.sum("lines").cast("bigint").alias("lines"))
@@ -45,7 +44,7 @@ def sales_by_dimension(details: DataFrame, orders: DataFrame, dimension: str, pr
     if dimension == "employee":
         names = staff.select("employee_id", text.full_name("first_name", "last_name").alias("employee_name"))
         per_employee = _by(lines, ["employee_id"])
-        return per_employee.join(small_side(names), "employee_id").select("employee_id", "employee_name", "amount", "lines")
+        return per_employee.join(names, "employee_id").select("employee_id", "employee_name", "amount", "lines")
     raise ValueError(f"unknown dimension {dimension!r}")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import quality
-from stockroom.sources.tables import RawTables
+from stockroom.sources.tables import RawTables, read_stored_columns
 from stockroom.warehouse.contracts import constraint_violations
 
 CUSTOMER_REQUIRED = ["customer_id", "email", "phone", "registration_date"]
@@ -80,15 +80,15 @@ def required_column_check_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def product_quality_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_product_data(RawTables(spark, source_dir).product_catalog)
+    return quality.check_product_data(read_stored_columns(spark, source_dir, "product_catalog"))
 
 
 def transaction_quality_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_transaction_data(RawTables(spark, source_dir).sales_feed)
+    return quality.check_transaction_data(read_stored_columns(spark, source_dir, "sales_feed"))
 
 
 def store_quality_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_store_data(RawTables(spark, source_dir).store_master)
+    return quality.check_store_data(read_stored_columns(spark, source_dir, "store_master"))
 
 
 def quality_suite_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import dates, money
 from stockroom.operators.dedup import first_distinct_row, latest_per_key
-from stockroom.operators.joins import small_side
 from stockroom.operators.keys import dense_ids, unique_ids
 
 VERSION_ORDER = ["received_at", "batch_id"]
@@ -125,8 +124,8 @@ def build_fact_sales(loaded: DataFrame, stores: DataFrame, promotions: DataFrame
     ``sales_id`` is unique and greater than ``id_above``.
     """
     facts = (
-        loaded.join(small_side(store_ids(stores)), "store_key", "left")
-        .join(small_side(promotion_ids(promotions)), "promotion_key", "left")
+        loaded.join(store_ids(stores), "store_key", "left")
+        .join(promotion_ids(promotions), "promotion_key", "left")
         .withColumn("created_timestamp", F.localtimestamp())
     )
     with_ids = unique_ids(facts, "sales_id", above=id_above)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import dates, money
-from stockroom.operators.joins import small_side
 from stockroom.plans.inventory import build_fact_inventory
 from stockroom.plans.sales import LOADED_SALES_SQL, loaded_sales, reference_products, reference_stores
 from stockroom.sources.tables import RawTables
@@ -43,7 +42,7 @@ def sales_trend(sales: DataFrame, stores: DataFrame, products: DataFrame, pad_na
     """
     store_ref = reference_stores(stores).select("store_key", "region", "store_name")
     product_ref = reference_products(products).select("product_id", "category")
-    joined = sales.join(small_side(store_ref), "store_key").join(small_side(product_ref), "product_id")
+    joined = sales.join(store_ref, "store_key").join(product_ref, "product_id")
     return (
         joined.groupBy(
             F.year("sale_day").alias("year"),
@@ -279,7 +278,7 @@ def monthly_region_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Monthly revenue per region with the change from the previous calendar month."""
     store_ref = reference_stores(stores).select("store_key", "region")
     monthly = (
-        sales.join(small_side(store_ref), "store_key")
+        sales.join(store_ref, "store_key")
         .groupBy("region", F.trunc("sale_day", "month").alias("month_start"))
         .agg(
             F.count("*").alias("transactions"),
@@ -397,7 +396,7 @@ def promotion_window_mismatch(sales: DataFrame, promotions: DataFrame) -> DataFr
         F.col("end_date").alias("_end"),
     )
     promoted = sales.where(F.col("promotion_key").isNotNull()).select("transaction_key", "promotion_key", "sale_day")
-    joined = promoted.join(small_side(promos), "promotion_key", "left")
+    joined = promoted.join(promos, "promotion_key", "left")
     outside = (
         F.col("_start").isNull()
         | F.col("_end").isNull()
@@ -472,7 +471,7 @@ def discontinued_product_sales(sales: DataFrame, products: DataFrame) -> DataFra
         _sum_cents("total_amount").alias("revenue"),
         F.max("sale_day").alias("last_sale_day"),
     )
-    return per_product.join(small_side(ref), "product_id").select(
+    return per_product.join(ref, "product_id").select(
         "product_id", "product_name", "sales", "units", "revenue", "last_sale_day"
     )
 
@@ -489,7 +488,7 @@ def price_deviation_report(sales: DataFrame, products: DataFrame, tolerance: flo
         .where(F.col("unit_price") > 0)
         .select("product_id", F.col("unit_price").alias("catalog_price"))
     )
-    joined = sales.select("product_id", "unit_price").join(small_side(ref), "product_id")
+    joined = sales.select("product_id", "unit_price").join(ref, "product_id")
     deviates = F.abs(F.col("unit_price") - F.col("catalog_price")) > F.lit(tolerance).cast("decimal(4,2)") * F.col(
         "catalog_price"
     )

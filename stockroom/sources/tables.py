@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, source_dir: str, name: str, schema: StructTy
     return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_stored_columns(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared types but only the columns its files have.
+
+    Checks for missing columns need this: the declared schema would supply
+    such a column as NULL.
+    """
+    stored = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet").columns
+    declared = read_table(spark, source_dir, name)
+    return declared.select(*[c for c in declared.columns if c in stored])
+
+
 class RawTables:
     """The raw sources of one export folder, read on demand."""
 

@@ -4,37 +4,26 @@ Only the first arrival of each transaction counts (least received_at, then
 batch_id). A counted record is *late* when it arrives more than 48 hours
 after its sale day ends; late records add only to ``late_rows``.
 
-The first-arrival rule is a stateful operator (``applyInPandasWithState``
-keyed by transaction_key): the state holds the counted version, and when an
-earlier arrival turns up afterwards the operator emits a retraction of the
-old contribution and the new one. State is bounded: a key's state times out
-(event time, watermark on received_at) once its sale day has been closed for
-48 hours plus a retention period for corrections. The emitted signed
-contributions are appended per micro-batch by ``foreachBatch`` (a replay
-rewrites its own segment) and summed per store and day when read.
+Each micro-batch is reduced to the first arrival of every transaction in it
+and stored as a segment of its own (a replay rewrites that segment). The
+report takes the first arrival over all segments, so pages may come in any
+order and however late, and a correction is recognised at any age: nothing is
+forgotten and nothing expires.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockroom.functions import dates, money
 from stockroom.schemas import SALES_FEED
-from stockroom.session import ship_package
 from stockroom.warehouse.sinks import Warehouse
 
-CLOSE_AFTER = dt.timedelta(hours=48)
-DELTAS_TABLE = "store_daily_revenue_deltas"
+ARRIVALS_TABLE = "store_daily_revenue_arrivals"
 
-CONTRIBUTION_SCHEMA = "store_key string, sale_day date, d_transactions bigint, d_cents bigint, d_late bigint"
-STATE_SCHEMA = "recv_us bigint, batch_id bigint, store_key string, sale_day date, late boolean, cents bigint"
+ARRIVALS_SCHEMA = "transaction_key string, recv_us bigint, batch_id bigint, store_key string, sale_day date, late boolean, cents bigint"
 
 
 def counted_records(feed: DataFrame) -> DataFrame:
@@ -49,7 +38,6 @@ def counted_records(feed: DataFrame) -> DataFrame:
     ) * 100
     return valid.select(
         "transaction_key",
-        F.col("received_at").cast("timestamp").alias("event_time"),
         F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("received_at")).alias("recv_us"),
         "batch_id",
         "store_key",
@@ -59,84 +47,30 @@ def counted_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def _contribution(store, day, late, cents, sign) -> dict:
-    return {
-        "store_key": store,
-        "sale_day": day,
-        "d_transactions": 0 if late else sign,
-        "d_cents": 0 if late else sign * int(cents),
-        "d_late": sign if late else 0,
-    }
-
-
-def first_arrival(retention_days: int):
-    """The stateful function: emit signed contributions of first arrivals."""
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        best = rows.sort_values(["recv_us", "batch_id"], kind="mergesort").iloc[0]
-        candidate = (int(best["recv_us"]), int(best["batch_id"]))
-        out = []
-        if state.exists:
-            recv, batch, store, day, late, cents = state.get
-            if candidate >= (int(recv), int(batch)):
-                return
-            out.append(_contribution(store, day, late, cents, -1))
-        out.append(_contribution(best["store_key"], best["sale_day"], bool(best["late"]), best["cents"], +1))
-        state.update(
-            (int(best["recv_us"]), int(best["batch_id"]), best["store_key"], best["sale_day"], bool(best["late"]), int(best["cents"]))
-        )
-        day = pd.Timestamp(best["sale_day"])
-        expires = day + pd.Timedelta(days=1) + pd.Timedelta(CLOSE_AFTER) + pd.Timedelta(days=retention_days)
-        state.setTimeoutTimestamp(int(expires.timestamp() * 1000))
-        yield pd.DataFrame(out, columns=["store_key", "sale_day", "d_transactions", "d_cents", "d_late"])
-
-    return update
-
-
-def first_arrival_contributions(records: DataFrame, retention_days: int = 30, watermark: str = "1 day") -> DataFrame:
-    """Signed (store, day) contributions of each transaction's first arrival."""
-    return (
-        records.withWatermark("event_time", watermark)
-        .groupBy("transaction_key")
-        .applyInPandasWithState(
-            first_arrival(retention_days),
-            outputStructType=CONTRIBUTION_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+def first_arrivals(records: DataFrame) -> DataFrame:
+    """The earliest record of each transaction (received_at, then batch_id)."""
+    record = F.struct("recv_us", "batch_id", "store_key", "sale_day", "late", "cents")
+    return records.groupBy("transaction_key").agg(F.min(record).alias("first")).select("transaction_key", "first.*")
 
 
 def start_daily_revenue(stream: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    import stockroom
-
-    ship_package(stream.sparkSession, stockroom)
-    contributions = first_arrival_contributions(counted_records(stream))
-
     def append(batch: DataFrame, batch_id: int) -> None:
-        warehouse.write_segment(batch, DELTAS_TABLE, base=False, number=batch_id + 1, tag="epoch")
+        warehouse.write_segment(first_arrivals(batch), ARRIVALS_TABLE, base=False, number=batch_id + 1, tag="epoch")
 
-    writer = contributions.writeStream.outputMode("append").foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer = counted_records(stream).writeStream.outputMode("append").foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def daily_revenue(warehouse: Warehouse) -> DataFrame:
     """Per store and sale day: on-time transactions, revenue and late rows."""
-    deltas = warehouse.read(DELTAS_TABLE, schema=CONTRIBUTION_SCHEMA)
-    sums = deltas.groupBy("store_key", "sale_day").agg(
-        F.sum("d_transactions").cast("bigint").alias("transactions"),
-        (F.coalesce(F.sum("d_cents"), F.lit(0)).cast("decimal(22,0)") / 100).cast(money.SUM_TYPE).alias("revenue"),
-        F.sum("d_late").cast("bigint").alias("late_rows"),
+    counted = first_arrivals(warehouse.read(ARRIVALS_TABLE, schema=ARRIVALS_SCHEMA))
+    on_time = ~F.col("late")
+    return counted.groupBy("store_key", "sale_day").agg(
+        F.count_if(on_time).alias("transactions"),
+        (F.coalesce(F.sum(F.when(on_time, F.col("cents"))), F.lit(0)).cast("decimal(22,0)") / 100).cast(money.SUM_TYPE).alias("revenue"),
+        F.count_if("late").alias("late_rows"),
     )
-    return sums.where((F.col("transactions") > 0) | (F.col("late_rows") > 0))
 
 
 def run_daily_revenue_stream(

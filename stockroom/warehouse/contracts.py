@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.operators.joins import small_side
 
 
 @dataclass(frozen=True)
@@ -241,7 +240,7 @@ def constraint_violations(
         flag = f"_fk{i}"
         keys = parent.select(F.col(parent_col).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull()).distinct()
         keys = keys.withColumn(flag, F.lit(True))
-        scanned = scanned.join(small_side(keys), F.col(col) == F.col(f"_pk{i}"), "left")
+        scanned = scanned.join(keys, F.col(col) == F.col(f"_pk{i}"), "left")
         fk_flags[col] = F.col(col).isNotNull() & F.col(flag).isNull()
     structs = [F.struct(F.lit("not_null").alias("t"), F.lit(c).alias("c"), F.count_if(F.col(c).isNull()).alias("n")) for c in not_null]
     structs += [

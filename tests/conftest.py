@@ -16,6 +16,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from pyspark.sql import SparkSession
 
+    scratch = tempfile.mkdtemp(prefix="stockroom-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("stockroom-tests")
@@ -23,13 +24,11 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", scratch)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests own this session, so they give it a checkpoint folder of their own.
     if not session.sparkContext.getCheckpointDir():
-        scratch = tempfile.mkdtemp(prefix="stockroom-tests-")
-        session.conf.set("spark.sql.warehouse.dir", scratch)
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()

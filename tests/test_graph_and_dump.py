@@ -59,3 +59,24 @@ def test_parse_inserts_handles_quotes_nulls_and_numbers(spark):
     assert rows[7].qty == Decimal("0.5000") and rows[7].notes == "a, b; 'c' \\ d" and rows[7].at.hour == 3
     assert rows[8].notes is None and rows[8].qty == Decimal("12.2500") and rows[8].at is None
     assert rows[9].notes == "SELECT * FROM t WHERE id = 3;"
+
+
+def test_long_text_and_neighbouring_escapes_parse(spark):
+    # Text made up for the test.
+    long_text = "x" * 200_000
+    lines = [
+        (1, f"INSERT INTO `t` (`id`, `note`) VALUES (1, '{long_text}');"),
+        (2, r"INSERT INTO `t` (`id`, `note`) VALUES (2, 'a\'\'b');"),
+        (3, "INSERT INTO `t` (`id`, `note`) VALUES (3, '');"),
+        (4, "INSERT INTO `t` (`id`, `note`) VALUES (4, 'it''s');"),
+    ]
+    frame = spark.createDataFrame(lines, "line_no bigint, line string")
+    got = {r["id"]: r["note"] for r in parse_inserts(frame, "t", [("id", "bigint"), ("note", "string")]).collect()}
+    assert got == {1: long_text, 2: "a''b", 3: "", 4: "it's"}
+
+
+def test_long_chain_is_one_component(spark):
+    from stockroom.operators.graph import link_components
+
+    chain = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    assert link_components(chain, "a", "b").selectExpr("count(*)", "max(component)").first() == (1001, 0)

@@ -69,3 +69,15 @@ def test_customer_merge_idempotent_and_order_free(spark, warehouse):
     assert split == once == sorted(tuple(r) for r in upsert_customers(df).collect())
     by_id = {r[0]: r for r in once}
     assert by_id[1][5] == "5550199" and by_id[2][4] == "" and by_id[2][5] == "" and by_id[2][6] is None
+
+
+def test_repeated_incremental_load_writes_no_quarantine_rows(spark, sf0001, warehouse):
+    from stockroom.plans.loads import load_fact_sales
+    from stockroom.sources.tables import RawTables
+
+    raw = RawTables(spark, sf0001)
+    counts = []
+    for _ in range(2):
+        load_fact_sales(raw.sales_feed, raw.store_master, raw.promotion_list, warehouse, mode="incremental")
+        counts.append(warehouse.read("sales_quarantine").count())
+    assert counts[0] == counts[1] > 0

@@ -52,3 +52,13 @@ def test_rule_checks_and_suite(spark):
     suite = {r.check_name: r.passed for r in quality.run_all_checks(sales, {"unique_columns": ["transaction_key"], "range_checks": {"quantity": (1, 100)}}).collect()}
     assert suite == {"duplicates": False, "value_ranges": False, "overall_status": False}
     assert {r.check_name: r.passed for r in quality.run_all_checks(sales, {}).collect()} == {"overall_status": True}
+
+
+def test_missing_column_fails_the_check_and_stops_the_load(spark, sf0001, tmp_path):
+    from stockroom.plans import loads, quality_jobs
+
+    products = spark.read.parquet(f"{sf0001}/product_catalog.parquet")
+    products.drop("base_price").write.parquet(str(tmp_path / "product_catalog.parquet"))
+    for job in (quality_jobs.product_quality_check_job, loads.product_load_job):
+        rules = {r["rule"]: r["passed"] for r in job(spark, str(tmp_path)).collect()}
+        assert rules["required_columns"] is False
