@@ -107,15 +107,18 @@ def check_value_ranges(df: DataFrame, ranges: Mapping[str, tuple[float, float]])
 def check_referential_integrity(child: DataFrame, foreign_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """orphaned_count (a NULL foreign key is an orphan), orphaned_percentage, passed.
 
-    The child is left-joined to the distinct parent keys and counted in one
-    pass; the parent side is aggregated to distinct keys first.
+    Child rows are counted per key before the join, so a key that many rows
+    share is one row there.
     """
     keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct().withColumn(
         "_hit", F.lit(True)
     )
-    joined = child.select(F.col(foreign_key).alias("_fk")).join(keys, F.col("_fk") == F.col("_pk"), "left")
+    counts = child.groupBy(F.col(foreign_key).alias("_fk")).agg(F.count("*").alias("_n"))
+    joined = counts.join(keys, F.col("_fk") == F.col("_pk"), "left")
+    none = F.lit(0).cast("bigint")
     return joined.agg(
-        F.count_if(F.col("_hit").isNull()).alias("orphaned_count"), F.count(F.lit(1)).alias("_rows")
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), none).alias("orphaned_count"),
+        F.coalesce(F.sum("_n"), none).alias("_rows"),
     ).select(
         "orphaned_count",
         _percent(F.col("orphaned_count"), F.col("_rows")).alias("orphaned_percentage"),

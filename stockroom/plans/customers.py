@@ -3,7 +3,7 @@ clusters, shared contacts and registration cohorts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import dates, money, text
@@ -97,6 +97,34 @@ def customer_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_customers(RawTables(spark, source_dir).customer_docs, warehouse)
 
 
+def customer_history(docs: DataFrame) -> DataFrame:
+    """Every version of each customer's details, with the time it was valid.
+
+    A document starts a new version when any cleaned detail differs from the
+    document before it. An unknown updated_at comes before all others; of
+    documents with the same updated_at the greatest doc_id counts.
+    """
+    known = docs.where(F.col("customer_id").isNotNull())
+    cleaned = clean_current_rows(latest_per_key(known, ["customer_id", "updated_at"], ["doc_id"]))
+    details = [c for c in CUSTOMER_COLUMNS if c not in ("customer_id", "updated_at")]
+    in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("updated_at"))
+    changed = ~F.struct(*details).eqNullSafe(F.lag(F.struct(*details)).over(in_order))
+    versions = cleaned.withColumn("_changed", changed).where("_changed").withColumn("version", F.row_number().over(in_order))
+    return versions.select(
+        "customer_id",
+        "version",
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(in_order).alias("valid_to"),
+        F.lead("version").over(in_order).isNull().alias("is_current"),
+        *details,
+    )
+
+
+def customer_history_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
+    return warehouse.overwrite(customer_history(RawTables(spark, source_dir).customer_docs), "dim_customer_history")
+
+
 # ------------------------------------------------------------ identity links
 
 

@@ -105,13 +105,17 @@ def quarantined_sales(feed: DataFrame) -> DataFrame:
 
 
 def store_ids(stores: DataFrame) -> DataFrame:
-    """Deterministic ``store_id`` per distinct store_key."""
+    """``store_id`` per store_key: the ids that ``stores`` brings along, else new ones."""
+    if "store_id" in stores.columns:
+        return stores.select("store_id", "store_key")
     keys = stores.select("store_key").where(F.col("store_key").isNotNull()).distinct()
     return dense_ids(keys, "store_id", ["store_key"])
 
 
 def promotion_ids(promotions: DataFrame) -> DataFrame:
-    """Deterministic ``promotion_id`` per distinct promotion_key."""
+    """``promotion_id`` per promotion_key: the ids that ``promotions`` brings along, else new ones."""
+    if "promotion_id" in promotions.columns:
+        return promotions.select("promotion_id", "promotion_key")
     keys = promotions.select("promotion_key").where(F.col("promotion_key").isNotNull()).distinct()
     return dense_ids(keys, "promotion_id", ["promotion_key"])
 
@@ -119,8 +123,7 @@ def promotion_ids(promotions: DataFrame) -> DataFrame:
 def build_fact_sales(loaded: DataFrame, stores: DataFrame, promotions: DataFrame, id_above: int = 0) -> DataFrame:
     """Shape loaded sales as ``fact_sales`` rows.
 
-    Dimension ids are looked up by business key (NULL when unmatched); the
-    reference sides are broadcast only after their size is checked.
+    Dimension ids are looked up by business key (NULL when unmatched).
     ``sales_id`` is unique and greater than ``id_above``.
     """
     facts = (

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +23,31 @@ def read_json_file(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
+def field_equals(docs: DataFrame, field: str, value: object) -> Column:
+    """Whether documents have exactly ``value`` in ``field``.
+
+    Text never equals a number or a truth value. ``None`` stands for documents
+    without the field, so it is all that a field which no document has can match.
+    """
+    if field not in docs.columns:
+        return F.lit(value is None)
+    if value is None:
+        return F.col(field).isNull()
+    kind = docs.schema[field].dataType
+    comparable = {str: StringType, bool: BooleanType, int: NumericType, float: NumericType}
+    if not isinstance(kind, comparable.get(type(value), type(kind))):
+        return F.lit(False)
+    return F.col(field) == F.lit(value)
+
+
 def read_documents(
     spark: SparkSession, collection_path: str, schema: StructType | str, query: Column | Mapping[str, object] | None = None
 ) -> DataFrame:
     """Scan a collection, or only the documents matching ``query``.
 
-    ``query`` is a Column or a field-to-value mapping (all must match). The
-    condition is a plain filter, which Spark pushes into the JSON scan.
+    ``query`` is a Column or a field-to-value mapping (all must match; see
+    ``field_equals``). The condition is a plain filter, which Spark pushes into
+    the JSON scan.
     """
     df = spark.read.schema(schema).option("mode", "FAILFAST").json(collection_path)
     if query is None:
@@ -38,7 +56,7 @@ def read_documents(
         return df.where(query)
     cond = F.lit(True)
     for field, value in query.items():
-        cond = cond & (F.col(field).isNull() if value is None else (F.col(field) == F.lit(value)))
+        cond = cond & field_equals(df, field, value)
     return df.where(cond)
 
 

@@ -53,9 +53,10 @@ def start_stock_balance(stream: DataFrame, warehouse: Warehouse, checkpoint: str
 
 
 def current_stock(warehouse: Warehouse) -> DataFrame:
-    """The current-stock table: the latest update of each store and product."""
+    """Store the current-stock table, the latest update of each store and product, and return it."""
     updates = warehouse.read(UPDATES_TABLE)
-    return latest_per_key(updates, KEY, ["_epoch"]).select(*KEY, "on_hand", "moves", "last_move_at")
+    latest = latest_per_key(updates, KEY, ["_epoch"]).select(*KEY, "on_hand", "moves", "last_move_at")
+    return warehouse.overwrite(latest, "current_stock")
 
 
 def run_stock_stream(

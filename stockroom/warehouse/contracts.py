@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -222,37 +222,39 @@ def conform_to_table(df: DataFrame, contract: TableContract) -> DataFrame:
 def constraint_violations(
     df: DataFrame,
     not_null: Sequence[str] = (),
-    unique: Sequence[str] = (),
+    unique: Sequence[str | tuple[str, ...]] = (),
     lengths: Mapping[str, int] | None = None,
     foreign_keys: Mapping[str, tuple[DataFrame, str]] | None = None,
 ) -> DataFrame:
     """Count violations per (constraint_type, column_name), 0 rows included.
 
-    NOT NULL, length and foreign-key checks run in one pass over ``df``
-    (foreign keys as left joins to the distinct parent keys; a NULL foreign
-    key is no violation). Each unique key adds one grouped count.
+    NOT NULL and length checks run in one pass over ``df``. Each foreign key
+    and each unique key (one column, or a tuple of them) adds a grouped count,
+    so that a value which many rows share is joined as one row. A NULL foreign
+    key is no violation.
     """
     lengths = lengths or {}
     foreign_keys = foreign_keys or {}
-    scanned = df
-    fk_flags: dict[str, Column] = {}
-    for i, (col, (parent, parent_col)) in enumerate(foreign_keys.items()):
-        flag = f"_fk{i}"
-        keys = parent.select(F.col(parent_col).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull()).distinct()
-        keys = keys.withColumn(flag, F.lit(True))
-        scanned = scanned.join(keys, F.col(col) == F.col(f"_pk{i}"), "left")
-        fk_flags[col] = F.col(col).isNotNull() & F.col(flag).isNull()
     structs = [F.struct(F.lit("not_null").alias("t"), F.lit(c).alias("c"), F.count_if(F.col(c).isNull()).alias("n")) for c in not_null]
     structs += [
         F.struct(F.lit("length").alias("t"), F.lit(c).alias("c"), F.count_if(F.length(c) > n).alias("n"))
         for c, n in lengths.items()
     ]
-    structs += [F.struct(F.lit("foreign_key").alias("t"), F.lit(c).alias("c"), F.count_if(cond).alias("n")) for c, cond in fk_flags.items()]
     parts = []
     if structs:
-        parts.append(scanned.agg(F.array(*structs).alias("_m")).select(F.inline("_m")))
-    for c in unique:
-        per_key = df.groupBy(c).agg(F.count("*").alias("_k"))
+        parts.append(df.agg(F.array(*structs).alias("_m")).select(F.inline("_m")))
+    for c, (parent, parent_col) in foreign_keys.items():
+        keys = parent.select(F.col(parent_col).alias("_key")).distinct()
+        per_value = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("_key")).agg(F.count("*").alias("_k"))
+        parts.append(
+            per_value.join(keys, "_key", "left_anti")
+            .agg(F.coalesce(F.sum("_k"), F.lit(0)).alias("n"))
+            .select(F.lit("foreign_key").alias("t"), F.lit(c).alias("c"), "n")
+        )
+    for key in unique:
+        key = (key,) if isinstance(key, str) else key
+        c = ",".join(key)
+        per_key = df.groupBy(*key).agg(F.count("*").alias("_k"))
         parts.append(
             per_key.agg(F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0)).alias("n")).select(
                 F.lit("unique").alias("t"), F.lit(c).alias("c"), "n"
@@ -274,7 +276,7 @@ def contract_violations(df: DataFrame, contract: TableContract, parents: Mapping
     """
     parents = parents or {}
     not_null = [c.name for c in contract.columns if not c.nullable and c.name in df.columns]
-    unique = [k[0] for k in (contract.primary_key,) + contract.unique if len(k) == 1 and k[0] in df.columns]
+    unique = [k for k in (contract.primary_key,) + contract.unique if set(k) <= set(df.columns)]
     lengths = {c.name: c.max_length for c in contract.columns if c.max_length and c.name in df.columns}
     fks = {
         col: (parents[table], pcol)
