@@ -40,3 +40,18 @@ def products_bought_together(details: DataFrame, min_orders: int = 2) -> DataFra
 
 def products_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return products_bought_together(RawTables(spark, source_dir).order_details)
+
+
+# DuckDB statement of the pairs, over every pair of every order.
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT order_id, product_id FROM order_details WHERE quantity > 0 AND product_id IS NOT NULL),
+counts AS (SELECT product_id, count(*) AS orders FROM bought GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+    FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT product_a, product_b, orders_together, ca.orders AS orders_a, cb.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM bought) / (ca.orders * cb.orders) AS lift
+FROM pairs JOIN counts ca ON ca.product_id = product_a JOIN counts cb ON cb.product_id = product_b
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.plans.sales import loaded_sales
+from stockroom.plans.sales import LOADED_SALES_SQL, loaded_sales
 from stockroom.session import ensure_checkpoint_dir
 from stockroom.sources.tables import RawTables
 
@@ -83,3 +83,44 @@ def promotion_uplift(sales: DataFrame, promotions: DataFrame) -> DataFrame:
 def promotion_uplift_job(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return promotion_uplift(loaded_sales(raw.sales_feed), raw.promotion_list)
+
+
+# DuckDB statement of the report, with one row per product and day.
+PROMOTION_UPLIFT_SQL = (
+    "WITH "
+    + LOADED_SALES_SQL
+    + """,
+days AS (
+    SELECT CAST(unnest(generate_series(min(sale_day), max(sale_day), INTERVAL 1 DAY)) AS DATE) AS day FROM loaded
+),
+members AS (SELECT DISTINCT promotion_key, product_id FROM loaded WHERE promotion_key IS NOT NULL AND product_id IS NOT NULL),
+promotion_days AS (SELECT promotion_key, day FROM promotion_list JOIN days ON day BETWEEN start_date AND end_date),
+units AS (SELECT product_id, sale_day AS day, sum(quantity) AS units FROM loaded GROUP BY ALL),
+promoted AS (SELECT DISTINCT product_id, day FROM members JOIN promotion_days USING (promotion_key)),
+other_days AS (
+    SELECT product_id, day FROM (SELECT DISTINCT product_id FROM members), days
+    EXCEPT SELECT product_id, day FROM promoted
+),
+baseline AS (
+    SELECT product_id, coalesce(sum(units), 0) / count(*) AS daily
+    FROM other_days LEFT JOIN units USING (product_id, day) GROUP BY product_id
+),
+per_promotion AS (
+    SELECT promotion_key, count(*) AS products, sum(daily) AS baseline
+    FROM members LEFT JOIN baseline USING (product_id) GROUP BY promotion_key
+),
+lengths AS (SELECT promotion_key, count(*) AS window_days FROM promotion_days GROUP BY promotion_key),
+inside AS (
+    SELECT promotion_key, sum(units) AS units
+    FROM members JOIN promotion_days USING (promotion_key) JOIN units USING (product_id, day) GROUP BY promotion_key
+),
+rates AS (
+    SELECT promotion_key, coalesce(products, 0) AS products, CAST(coalesce(window_days, 0) AS INTEGER) AS window_days,
+           CASE WHEN products > 0 AND window_days > 0 THEN CAST(coalesce(units, 0) AS DOUBLE) / window_days END AS window_daily_units,
+           CASE WHEN products > 0 AND window_days > 0 THEN baseline END AS baseline_daily_units
+    FROM promotion_list LEFT JOIN per_promotion USING (promotion_key) LEFT JOIN lengths USING (promotion_key)
+         LEFT JOIN inside USING (promotion_key)
+)
+SELECT *, CASE WHEN baseline_daily_units > 0 THEN window_daily_units / baseline_daily_units END AS uplift_ratio FROM rates
+"""
+)
