@@ -18,28 +18,19 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], prepartition: bool = True) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order`` (NULL lowest).
 
     Remaining columns break exact ties, so the choice never depends on row
-    order or partitioning. Implemented as ``max(struct(order..., rest...))``
-    per key, a sort-based aggregate.
-
-    For near-unique business keys (a transaction, a customer) a map-side
-    partial step removes almost nothing, so by default rows are
-    hash-partitioned on the key first: the same single shuffle, after which
-    the sort and the aggregate run in parallel however the input files are
-    split. Pass ``prepartition=False`` for keys with many rows each, to keep
-    the partial (map-side) step.
+    order or partitioning. It is the maximum of a struct per key, so each task
+    sends at most one row per key through the shuffle, however often a key
+    occurs.
     """
     keys = list(keys)
     order = list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    picked = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_v")
-    source = df.repartition(*keys) if prepartition else df
-    return source.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    picked = F.max(F.struct(*order, *rest)).alias("_v")
+    return df.groupBy(*keys).agg(picked).select(*[c if c in keys else F.col(f"_v.{c}").alias(c) for c in df.columns])
 
 
 def first_distinct_row(df: DataFrame, key: str) -> DataFrame:
