@@ -21,53 +21,19 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.llm.bloom import cell_bitmaps, filter_bits, key_cells, maybe_in
 from stockroom.session import ensure_checkpoint_dir
 
-#: Bits of one row of the filter table, fixed by Spark's bitmap functions.
-ROW_BITS = 32768
-#: Filter bits per document, and the most bits a broadcast filter may have (16 MB).
-BITS_PER_DOCUMENT = 16
-MOST_BITS = 2**27
-#: Seeds of the filter's hash functions.
-SEEDS = (11, 47)
-
 
 def text_digest(text: Column) -> Column:
     """SHA-256 (lowercase hex) of a text with only the letters A-Z lower-cased."""
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase), 256)
 
 
-def _cells(digest: Column, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(bits)) for seed in SEEDS]
-
-
 def repeat_filter(digests: DataFrame, bits: int) -> DataFrame:
-    """Bloom filter of the digests seen at least twice: (bucket, bitmap) rows."""
-    cells = digests.select(F.explode(F.array(*_cells(F.col("digest"), bits))).alias("cell"))
-    repeated = cells.groupBy("cell").count().where("count > 1")
-    return repeated.groupBy(F.floor(F.col("cell") / ROW_BITS).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.pmod("cell", F.lit(ROW_BITS))).alias("bitmap")
-    )
-
-
-def _maybe_repeated(rows: DataFrame, digest: str, seen: DataFrame, bits: int) -> DataFrame:
-    """``rows`` plus a boolean ``maybe_repeated``; the filter's size is bounded, so it is broadcast."""
-    hits = []
-    for k, cell in enumerate(_cells(F.col(digest), bits)):
-        part = F.broadcast(seen.select(F.col("bucket").alias(f"bucket_{k}"), F.col("bitmap").alias(f"bitmap_{k}")))
-        rows = rows.join(part, F.floor(cell / ROW_BITS) == F.col(f"bucket_{k}"), "left")
-        position = F.pmod(cell, F.lit(ROW_BITS))
-        byte = F.conv(F.hex(F.substring(F.col(f"bitmap_{k}"), F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10)
-        bit = F.getbit(byte.cast("bigint"), F.pmod(position, F.lit(8)).cast("int"))
-        hits.append(F.coalesce(bit == 1, F.lit(False)))
-        rows = rows.withColumn(f"hit_{k}", hits[-1]).drop(f"bucket_{k}", f"bitmap_{k}")
-    found = [F.col(f"hit_{k}") for k in range(len(SEEDS))]
-    return rows.withColumn("maybe_repeated", found[0] & found[1]).drop("hit_0", "hit_1")
-
-
-def _filter_bits(rows: int) -> int:
-    wanted = max(ROW_BITS, rows * BITS_PER_DOCUMENT)
-    return min(MOST_BITS, 1 << (wanted - 1).bit_length())
+    """Bloom filter of the digests seen at least twice."""
+    cells = digests.select(F.explode(F.array(*key_cells(F.col("digest"), bits))).alias("cell"))
+    return cell_bitmaps(cells.groupBy("cell").count().where("count > 1"))
 
 
 def mark_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -82,8 +48,8 @@ def mark_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.unhex(text_digest(F.col(text))).alias("digest"),
         F.monotonically_increasing_id().alias("row"),
     ).checkpoint()
-    bits = _filter_bits(rows.count())
-    tested = _maybe_repeated(rows, "digest", repeat_filter(rows, bits), bits)
+    bits = filter_bits(rows.count())
+    tested = maybe_in(rows, "digest", repeat_filter(rows, bits), bits, "maybe_repeated")
     unique = tested.where(~F.col("maybe_repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest"
     )
@@ -107,13 +73,13 @@ def drop_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     ensure_checkpoint_dir(documents.sparkSession)
     digests = documents.select(F.unhex(text_digest(F.col(text))).alias("digest")).checkpoint()
-    bits = _filter_bits(digests.count())
+    bits = filter_bits(digests.count())
     rows = documents.select(
         F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document"),
         F.col(doc_id).alias("id"),
         F.unhex(text_digest(F.col(text))).alias("digest"),
     )
-    tested = _maybe_repeated(rows, "digest", repeat_filter(digests, bits), bits)
+    tested = maybe_in(rows, "digest", repeat_filter(digests, bits), bits, "maybe_repeated")
     unique = tested.where(~F.col("maybe_repeated")).select("document")
     first_of_each = (
         tested.where("maybe_repeated")

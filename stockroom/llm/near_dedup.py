@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 import stockroom
 from stockroom.llm.blocks import across, block_pairs, nearest_roots
+from stockroom.llm.bloom import cell_bitmaps, filter_bits, key_cells, maybe_in
 from stockroom.operators.graph import link_components
 from stockroom.session import ensure_checkpoint_dir, ship_package
 
@@ -264,13 +265,18 @@ def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
     """The documents with one of each group of near-duplicates, with all their columns.
 
     Rows that repeat both id and text are the same document here and stay or
-    go together; exact deduplication is what separates them.
+    go together; exact deduplication is what separates them. A Bloom filter of
+    the documents that go lets most others pass without a shuffle.
     """
     key = F.struct(documents[doc_id].alias("id"), F.xxhash64(documents[text]).alias("content"))
     packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), key.alias("key"), documents[text].alias("text"))
     found = near_duplicates(packed, doc_id="key", text="text", **settings)
-    gone = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).select(F.col("doc_id").alias("gone"))
-    return packed.join(gone, F.col("key").eqNullSafe(F.col("gone")), "left_anti").select("document.*")
+    gone = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).select(F.col("doc_id").alias("gone")).checkpoint()
+    bits = filter_bits(gone.count())
+    cells = gone.select(F.explode(F.array(*key_cells(F.col("gone"), bits))).alias("cell")).distinct()
+    tested = maybe_in(packed.select("document", "key"), "key", cell_bitmaps(cells), bits, "maybe_gone")
+    compared = tested.where("maybe_gone").join(gone, F.col("key").eqNullSafe(F.col("gone")), "left_anti")
+    return tested.where(~F.col("maybe_gone")).select("document").union(compared.select("document")).select("document.*")
 
 
 def near_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
