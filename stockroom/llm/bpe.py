@@ -183,17 +183,25 @@ class WordEncoder:
 
 
 class _Chunks(dict):
-    """Encodings of text between white space, made when first asked for."""
+    """Encodings of text between white space, made when first asked for.
+
+    When half of the room is used, the entries become the older half and the
+    half before them is forgotten; frequent words move on to the new one.
+    """
 
     def __init__(self, encoder: WordEncoder):
         self.encoder = encoder
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= self.encoder.remembered:
-            self.clear()
-        pieces = [chunk] if chunk.isalpha() else self.encoder.pieces(chunk)
-        encoded = self.encoder.encode_word(chunk) if pieces == [chunk] else b"".join([self[p] for p in pieces])
+        encoded = self.older.get(chunk)
+        if encoded is None:
+            pieces = [chunk] if chunk.isalpha() else self.encoder.pieces(chunk)
+            encoded = self.encoder.encode_word(chunk) if pieces == [chunk] else b"".join([self[p] for p in pieces])
         if len(chunk) <= 64:
+            if 2 * len(self) >= self.encoder.remembered:
+                self.older = dict(self)
+                self.clear()
             self[chunk] = encoded
         return encoded
 
