@@ -45,9 +45,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]+", 24),
 )
+#: What stands between the lines of a key: line breaks, also escaped ones, indents, quotes and marks of comments.
+KEY_GAP = r"""(?:[\s"',>|#*+/]|\\+[nrt])++"""
+#: The rest of a key up to its end mark, with no other mark before it.
+ENDED_KEY = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+#: The rest of a key without an end mark: encryption headers, long base64 runs, and a shorter one that ends its line or is padded.
+CUT_KEY = (
+    rf"(?:{KEY_GAP}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{KEY_GAP}[A-Za-z0-9+/]{{20,}}+=*+)*+"
+    rf"(?:{KEY_GAP}[A-Za-z0-9+/]++(?:=++|(?=[\s\"',]*(?:[\r\n]|\\+[nr]|\Z))))?"
+)
 #: Key files and signed web tokens, which carry their own marks.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 27),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{ENDED_KEY}|{CUT_KEY})", 27),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 30),
 )
 
