@@ -13,9 +13,11 @@ meets in several buckets counts in the first of them, and buckets with the same
 members are compared once. Large buckets of alike texts are compared in blocks
 spread over tasks. Only sums and one link per member leave a comparison.
 
-Defined cases: words are runs of letters and digits in lower case; a text with
-fewer words than a shingle is one shingle of all its words. Null texts and
-texts without words match nothing. Rows that repeat an id stay separate rows.
+Defined cases: words are runs of letters and digits in lower case, with their
+combining marks; in scripts without spaces between words, every character is a
+word. A text with fewer words than a shingle is one shingle of all its words.
+Null texts and texts without words match nothing. Rows that repeat an id stay
+separate rows.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,27 +50,44 @@ MOST_SPLITS = 2
 ALIKE = 0.5
 TEXT_BLOCK = 1 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Bytes that belong to words: ASCII letters and digits, and all bytes of other characters.
-IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
+#: Code points of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Tai, Javanese, Japanese and Chinese.
+UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0xA980, 0xA9FF), (0xAA60, 0xAADF),
+    (0x3005, 0x3007), (0x3040, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+)
+#: Kinds of characters: part of a word, or a word by itself. All others have 0.
+PART, WHOLE = 1, 2
+
+
+@cache
+def character_kinds() -> np.ndarray:
+    """Kind of every code point. Variation selectors only change how a character looks and belong to no word."""
+    kinds = np.array([chr(c).isalnum() or unicodedata.category(chr(c))[0] == "M" for c in range(0x110000)], dtype=np.uint8)
+    kinds[0xFE00:0xFE10] = kinds[0xE0100:0xE01F0] = 0
+    for first, last in UNSPACED:
+        kinds[first : last + 1] *= WHOLE
+    return kinds
 
 
 def word_hashes(text: str) -> np.ndarray:
     """64-bit hash of every word of a text, read in blocks that end between words."""
-    data = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), dtype=np.uint8)
+    text, kinds = text.lower(), character_kinds()
     found, start = [], 0
-    while start < len(data):
-        end = min(start + TEXT_BLOCK, len(data))
-        while end < len(data) and IN_WORD[data[end]]:
+    while start < len(text):
+        end = min(start + TEXT_BLOCK, len(text))
+        while end < len(text) and kinds[ord(text[end - 1])] == kinds[ord(text[end])] == PART:
             end += 1
-        block = data[start:end]
-        inside = IN_WORD[block]
-        first = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+        points = np.frombuffer(text[start:end].encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        kind = kinds[points]
+        inside, part = kind > 0, kind == PART
+        first = np.flatnonzero(inside & ~(part & np.r_[False, part[:-1]]))
         if len(first):
             kept = np.flatnonzero(inside)
             lengths = np.add.reduceat(inside.astype(np.int64), first)
             begins = np.r_[0, np.cumsum(lengths)[:-1]]
             place = np.arange(len(kept)) - np.repeat(begins, lengths)
-            terms = (block[kept].astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(int(lengths.max()), FACTOR))[place]
+            terms = (points[kept].astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(int(lengths.max()), FACTOR))[place]
             mixed = np.add.reduceat(terms, begins)
             found.append((mixed ^ (mixed >> np.uint64(29))) * FACTOR)
         start = end
