@@ -1,8 +1,9 @@
 """Text quality with naive Bayes features and a linear support vector machine.
 
-A text is described by which n-grams of word shapes occur in it: how letters,
-capitals, digits and symbols follow each other in one, two or three words in a
-row, and whether a word repeats the one before. Each indicator is scaled by
+A text is described by which n-grams of one to three words occur in it, and
+which n-grams of word shapes: how letters, capitals, digits and symbols follow
+each other, and whether a word repeats the one before. One more indicator
+tells how much of the text repeats its own phrases. Each indicator is scaled by
 the log ratio of its frequencies in good and bad texts, and a linear model
 with hinge loss is fitted on the scaled indicators by dual coordinate descent.
 Margins become scores by a logistic curve fitted on rows held back.
@@ -26,9 +27,12 @@ from pyspark.sql import functions as F
 
 import stockroom
 from stockroom.llm.labelled import fit_logistic, fold_of, labelled_texts, sigmoid
+from stockroom.llm.near_dedup import word_hashes
 from stockroom.session import ship_package
 
-BUCKETS = 1 << 18
+#: Buckets of shape n-grams, of word n-grams, and steps of the share of phrases that are new.
+SHAPE_BUCKETS, WORD_BUCKETS, NEW_STEPS = 1 << 18, 1 << 20, 20
+BUCKETS = SHAPE_BUCKETS + WORD_BUCKETS + NEW_STEPS + 1
 #: Words whose shapes a task remembers.
 REMEMBERED = 250_000
 RUNS = re.compile(r"(.)\1{2,}")
@@ -49,18 +53,29 @@ class _Shapes(dict):
 shapes = _Shapes()
 
 
+def ngrams(items: np.ndarray) -> list[np.ndarray]:
+    """40-bit hashes of all runs of one, two and three items."""
+    found, mixed = [], np.zeros(len(items), dtype=np.uint64)
+    for size in range(min(3, len(items))):
+        mixed = (mixed[: len(items) - size] + items[size:] + np.uint64(size + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        found.append(mixed >> np.uint64(24))
+    return found
+
+
 def indicators(text: str | None) -> np.ndarray:
-    """Buckets of the n-grams of word shapes that occur in a text."""
+    """Buckets of the n-grams of words and of word shapes that occur in a text, and of its share of new phrases."""
     words = (text or "").split()
     if not words:
         return np.zeros(0, dtype=np.int64)
     repeats = np.fromiter(map(str.__eq__, words, ["", *words[:-1]]), dtype=np.uint64, count=len(words))
     shape = np.fromiter(map(shapes.__getitem__, words), dtype=np.uint64, count=len(words)) * np.uint64(2) + repeats
-    found, mixed = [], np.zeros(len(shape), dtype=np.uint64)
-    for size in range(min(3, len(shape))):
-        mixed = (mixed[: len(shape) - size] + shape[size:] + np.uint64(size + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        found.append((mixed >> np.uint64(40)) % np.uint64(BUCKETS))
-    return np.unique(np.concatenate(found)).astype(np.int64)
+    found = [np.unique((np.concatenate(ngrams(shape)) >> np.uint64(16)) % np.uint64(SHAPE_BUCKETS))]
+    phrases = ngrams(word_hashes(text))
+    if phrases:
+        new = len(np.unique(phrases[-1])) / len(phrases[-1])
+        found.append(np.unique(np.concatenate(phrases) % np.uint64(WORD_BUCKETS)) + np.uint64(SHAPE_BUCKETS))
+        found.append(np.array([BUCKETS - 1 - int(NEW_STEPS * new)], dtype=np.uint64))
+    return np.concatenate(found).astype(np.int64)
 
 
 @dataclass
@@ -115,7 +130,7 @@ def fit_quality(labelled: DataFrame, seed: int = 3) -> QualityModel:
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "row"])
 
     rows = labelled.select(F.col("label").cast("int"), "text").mapInArrow(found, "label int, row binary").collect()
-    return train_quality_model([np.frombuffer(r["row"], "<i4").astype(np.int64) for r in rows], np.array([r["label"] for r in rows], dtype=int), seed)
+    return train_quality_model([np.frombuffer(r["row"], "<i4") for r in rows], np.array([r["label"] for r in rows], dtype=int), seed)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
