@@ -36,13 +36,16 @@ BUCKETS = SHAPE_BUCKETS + WORD_BUCKETS + NEW_STEPS + 1
 #: Words whose shapes a task remembers.
 REMEMBERED = 250_000
 RUNS = re.compile(r"(.)\1{2,}")
+#: Longer runs without spaces are described piece by piece.
+LONGEST = 64
+PIECES = re.compile(rf"\S{{1,{LONGEST}}}")
 
 
 class _Shapes(dict):
     """Hash of each word's shape, such as that of ``Aa,`` for ``House,``."""
 
     def __missing__(self, word: str) -> int:
-        kinds = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:64]]
+        kinds = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word]
         shape = "".join(c for k, c in enumerate(kinds) if k == 0 or c not in "Aa0" or c != kinds[k - 1])
         if len(self) >= REMEMBERED:
             self.clear()
@@ -67,6 +70,8 @@ def indicators(text: str | None) -> np.ndarray:
     words = (text or "").split()
     if not words:
         return np.zeros(0, dtype=np.int64)
+    if max(map(len, words)) > LONGEST:
+        words = PIECES.findall(text)
     repeats = np.fromiter(map(str.__eq__, words, ["", *words[:-1]]), dtype=np.uint64, count=len(words))
     shape = np.fromiter(map(shapes.__getitem__, words), dtype=np.uint64, count=len(words)) * np.uint64(2) + repeats
     found = [np.unique((np.concatenate(ngrams(shape)) >> np.uint64(16)) % np.uint64(SHAPE_BUCKETS))]
