@@ -12,15 +12,18 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)), F.lit(0))
 
 
-def sample_classes(rows: DataFrame, label: str, per_class: int, seed: int, most_classes: int = 200) -> DataFrame:
+def sample_classes(rows: DataFrame, label: str, per_class: int, seed: int, full_classes: int = 200, least: int = 20) -> DataFrame:
     """About ``per_class`` random rows of each value of ``label``, all of them where there are fewer.
 
-    Rows without a label are left out; of more than ``most_classes`` values
-    the most frequent are taken, so the sample's size has a bound.
+    Rows without a label are left out, and no value is. With more than
+    ``full_classes`` values each gives fewer rows, so that the sample stays as
+    large as with that many, but never fewer than about ``least``.
     """
     rows = rows.where(F.col(label).isNotNull())
-    counts = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(most_classes)
-    shares = counts.select(F.col(label).alias("_class"), (F.lit(float(per_class)) / F.col("count")).alias("_share"))
+    counts = rows.groupBy(label).count()
+    most = counts.agg((F.lit(float(per_class * full_classes)) / F.count(F.lit(1))).alias("_most"))
+    each = F.least(F.lit(float(per_class)), F.greatest(F.col("_most"), F.lit(float(least))))
+    shares = counts.crossJoin(F.broadcast(most)).select(F.col(label).alias("_class"), (each / F.col("count")).alias("_share"))
     drawn = rows.withColumn("_draw", F.rand(seed)).join(F.broadcast(shares), F.col(label) == F.col("_class"))
     return drawn.where("_draw < _share").drop("_draw", "_class", "_share")
 

@@ -132,7 +132,7 @@ def train_language_model(
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 500, seed: int = 5) -> LanguageModel:
-    """Train on about ``per_language`` texts of each language in (``lang``, ``text``) rows."""
+    """Train on about ``per_language`` texts of each language in (``lang``, ``text``) rows; on fewer of each beyond 200 languages."""
     ship_package(labelled.sparkSession, stockroom)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
