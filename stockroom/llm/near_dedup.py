@@ -142,15 +142,18 @@ def shingle_sets(documents: DataFrame, words: int, seed: int, doc_id: str, text:
 
 
 def run_positions(similarity: float, recall: float, seed: int) -> list[int]:
-    """Positions that the runs split on first: as in :func:`_split`, one a run and at times a second."""
-    second = 1 / similarity - 1
-    found = similarity + (1 - similarity) * second * similarity
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - found**MOST_SPLITS))
-    rng = np.random.default_rng(seed)
-    order, taken = rng.permutation(POSITIONS).tolist(), 0
-    for _ in range(runs):
-        taken += 1 + (rng.random() < second)
-    return order[: min(taken, POSITIONS)]
+    """Positions that the runs split on first: as many as pairs at the given similarity need for the recall.
+
+    Such a pair must agree on a run's first position and then in up to
+    ``MOST_SPLITS`` splits, as in :func:`_split`. All runs use the same hashes,
+    so the chance of a miss is averaged over how many of them the pair shares.
+    """
+    again = min(1 / similarity - 1, 1)
+    shared = np.arange(POSITIONS + 1) / POSITIONS
+    found = shared * (shared + (1 - shared) * again * shared) ** MOST_SPLITS
+    likely = np.array([math.comb(POSITIONS, k) * similarity**k * (1 - similarity) ** (POSITIONS - k) for k in range(POSITIONS + 1)])
+    runs = next((n for n in range(1, POSITIONS) if likely @ (1 - found) ** n <= 1 - recall), POSITIONS)
+    return np.random.default_rng(seed).permutation(POSITIONS)[:runs].tolist()
 
 
 def _split(bucket: Column, hashes: Column, similarity: float) -> Column:
