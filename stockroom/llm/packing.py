@@ -27,7 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.bpe import default_tokenizer, shared_tokenizer, worker_encoder
+from stockroom.llm.bpe import default_tokenizer, shared_tokenizer
+from stockroom.llm.encoding import worker_encoder
 from stockroom.session import ensure_checkpoint_dir
 
 #: Room for the number of a piece within its length in a combined 64-bit key.
@@ -128,8 +129,8 @@ def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, e
         encoder, task, seen = worker_encoder(shared.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, owners = [], []
-            for row, value in enumerate(batch.column("text")):
-                ids = memoryview(encoder.encode(value.as_py()) + end)
+            for row, encoded in enumerate(encoder.encode(batch.column("text").to_pylist())):
+                ids = memoryview(encoded + end)
                 for piece, start in enumerate(range(0, len(ids), most)):
                     part = ids[start : start + most]
                     length = len(part) // 4
