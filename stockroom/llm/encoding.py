@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,6 +24,8 @@ DOTTED_I = "\u0130"
 CHUNKS = re.compile(r"[\S\x1c-\x1f]+")
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARACTERS = 2_000_000
+#: Words in one call of the library.
+CALL_WORDS = 20_000
 
 
 class TextEncoder:
@@ -32,7 +34,7 @@ class TextEncoder:
     At most ``remembered`` words stay known from one group of texts to the next.
     """
 
-    def __init__(self, content: bytes, remembered: int = 700_000):
+    def __init__(self, content: bytes, remembered: int = 400_000):
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -45,7 +47,7 @@ class TextEncoder:
         if mark:
             self.word_ends[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
 
-    def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, in order."""
         group, size = [], 0
         for text in texts:
@@ -67,13 +69,14 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         plain = [word for word in words if word.isalpha()]
-        self._encode_plain(plain)
-        self._encode_each(list(words.difference(plain)))
+        other = list(words.difference(plain))
+        # The library's own result takes much more room than the ids, so it is asked for few words at a time.
+        for some, encode in ((plain, self._encode_plain), (other, self._encode_each)):
+            for first in range(0, len(some), CALL_WORDS):
+                encode(some[first : first + CALL_WORDS])
 
     def _encode_plain(self, words: list[str]) -> None:
         """Words of letters alone, encoded as one text and cut after each end of a word."""
-        if not words:
-            return
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
         ends = np.flatnonzero(self.word_ends[ids]) + 1
         if len(ends) != len(words):  # some word is several pieces of text

@@ -207,7 +207,7 @@ def write_shards(
                 name = f"ids-{task.partitionId():06d}-{task.taskAttemptId():08d}.s8b"
                 writer = ShardWriter(system.open_output_stream(f"{base}/{name}", compression=None, buffer_size=1 << 20))
             counts = []
-            for encoded in encoder.encode(batch.column("text").to_pylist()):
+            for encoded in encoder.encode(value.as_py() for value in batch.column("text")):
                 ids = np.append(np.frombuffer(encoded, "<u4"), np.uint32(end_id))
                 counts.append(len(ids))
                 writer.add(ids)
