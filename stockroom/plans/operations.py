@@ -48,6 +48,56 @@ def sales_by_dimension(details: DataFrame, orders: DataFrame, dimension: str, pr
     raise ValueError(f"unknown dimension {dimension!r}")
 
 
+LEVELS = ["category", "country", "employee_id"]
+
+
+def sales_totals_by_level(details: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines and amount for every combination of category, country and employee, with all subtotals.
+
+    ``level`` names the columns that a row is for, or is ``all``; columns
+    outside it are null. Lines without a category, country or employee form
+    groups of their own, so every level adds up to the grand total.
+    """
+    lines = order_lines(details, orders)
+    # Summed before the joins, and again before the subtotals multiply the rows.
+    few = _by(lines, ["product_id", "customer_id", "employee_id"])
+    category = reference_products(products).select("product_id", "category")
+    country = latest_documents(customers).select("customer_id", "country")
+    placed = few.join(category, "product_id", "left").join(country, "customer_id", "left")
+    sums = [F.sum("lines").cast("bigint").alias("lines"), F.sum("amount").alias("amount")]
+    cells = placed.groupBy(*LEVELS).agg(*sums)
+    levels = cells.cube(*LEVELS).agg(*sums, *[F.grouping(c).alias(f"_{c}") for c in LEVELS])
+    names = F.concat_ws(",", *[F.when(F.col(f"_{c}") == 0, F.lit(c)) for c in LEVELS])
+    return levels.select(F.when(names == "", "all").otherwise(names).alias("level"), *LEVELS, "lines", "amount")
+
+
+def sales_totals_by_level_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawTables(spark, source_dir)
+    return sales_totals_by_level(raw.order_details, raw.shop_orders, raw.product_catalog, raw.customer_docs)
+
+
+SALES_TOTALS_BY_LEVEL_SQL = """
+WITH product AS (
+    SELECT product_id, category FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY product_code NULLS FIRST,
+        product_name NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST) AS n FROM product_catalog) WHERE n = 1
+),
+customer_now AS (
+    SELECT customer_id, country FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+        ORDER BY updated_at DESC NULLS LAST, doc_id DESC) AS n FROM customer_docs WHERE customer_id IS NOT NULL) WHERE n = 1
+),
+lines AS (
+    SELECT p.category, c.country, o.employee_id,
+        CAST(d.quantity AS DOUBLE) * CAST(d.unit_price AS DOUBLE) * (1 - d.discount) AS amount
+    FROM order_details d JOIN shop_orders o USING (order_id)
+    LEFT JOIN product p ON p.product_id = d.product_id LEFT JOIN customer_now c ON c.customer_id = o.customer_id
+)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(category) = 0 THEN 'category' END,
+        CASE WHEN grouping(country) = 0 THEN 'country' END, CASE WHEN grouping(employee_id) = 0 THEN 'employee_id' END), ''), 'all') AS level,
+    category, country, employee_id, count(*) AS lines, sum(amount) AS amount
+FROM lines GROUP BY CUBE (category, country, employee_id)
+"""
+
+
 def sales_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     return sales_by_dimension(raw.order_details, raw.shop_orders, "category", products=raw.product_catalog)

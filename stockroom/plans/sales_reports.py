@@ -525,15 +525,13 @@ def daily_revenue_outliers(sales: DataFrame, threshold: float = 3.0) -> DataFram
         .where(F.col("revenue").isNotNull())
         .withColumn("revenue", F.col("revenue").cast("double"))
     )
-    stats = daily.groupBy("store_key").agg(
-        F.avg("revenue").alias("mean_revenue"), F.stddev_pop("revenue").alias("std_revenue")
-    )
-    joined = daily.join(stats, "store_key")
-    z = (F.col("revenue") - F.col("mean_revenue")) / F.col("std_revenue")
-    return joined.where(
-        (F.col("std_revenue") > 0)
-        & (F.abs(F.col("revenue") - F.col("mean_revenue")) > F.lit(threshold) * F.col("std_revenue"))
-    ).select("store_key", "sale_day", "revenue", "mean_revenue", "std_revenue", z.alias("z_score"))
+    # One row per day: a window is small, and a null store keeps its days.
+    store = Window.partitionBy("store_key")
+    scored = daily.withColumns({"mean_revenue": F.avg("revenue").over(store), "std_revenue": F.stddev_pop("revenue").over(store)})
+    distance = F.col("revenue") - F.col("mean_revenue")
+    return scored.where((F.col("std_revenue") > 0) & (F.abs(distance) > F.lit(threshold) * F.col("std_revenue"))).select(
+        "store_key", "sale_day", "revenue", "mean_revenue", "std_revenue", (distance / F.col("std_revenue")).alias("z_score")
+    )
 
 
 def daily_revenue_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
