@@ -232,6 +232,11 @@ def store_performance(stores: DataFrame, sales: DataFrame, inventory: DataFrame,
         "avg_transaction_value",
         (F.col("stock") * stock_factor).cast("bigint").alias("current_inventory_value"),
     )
+    return rank_stores(measures, fan_out)
+
+
+def rank_stores(measures: DataFrame, fan_out: bool = True) -> DataFrame:
+    """Add ratios and ranks to the measures of all active stores."""
     rank_order = F.desc_nulls_first("total_revenue") if fan_out else F.desc_nulls_last("total_revenue")
     # Windows run over one row per active store, partitioned by region / type.
     out = measures.select(

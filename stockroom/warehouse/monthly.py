@@ -30,15 +30,15 @@ class MonthlyTable:
         self.spark, self.name, self.bucket_by = spark, name, bucket_by
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def create(self, rows: DataFrame, date_id: str = "date_id") -> DataFrame:
-        """Store ``rows`` as a new table; a row without a date fails the load."""
-        months = F.when(F.col(date_id).isNotNull(), month_of(date_id)).otherwise(F.raise_error(F.lit(f"a row of {self.name} has no {date_id}")))
-        placed = rows.withColumn(MONTH, months.cast("int"))
-        # One task writes a bucket of a month whole, so a month has few files.
-        self._arranged(placed).write.partitionBy(MONTH).bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by).saveAsTable(self.name)
+    def create(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which bring their ``month`` along, as a new table; a row without a month fails the load."""
+        month = F.coalesce(MONTH, F.raise_error(F.lit(f"a row of {self.name} has no month"))).cast("int")
+        placed = self._arranged(rows.withColumn(MONTH, month))
+        placed.write.partitionBy(MONTH).bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by).saveAsTable(self.name)
         return self.read()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
+        # One task writes a bucket of all months, so a month has few files.
         return rows.repartition(self.buckets, self.bucket_by)
 
     def read(self, months: Sequence[int] | None = None) -> DataFrame:
@@ -64,3 +64,19 @@ class MonthlyTable:
                 self.spark.conf.set(OVERWRITE_MODE, mode)
         for month in set(months) - kept:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({MONTH} = {int(month)})")
+
+    def merge(self, changed: DataFrame, key: str) -> list[int]:
+        """Put each changed row in place of the stored one with its key; returns the months that were written.
+
+        ``changed`` has the table's columns and ``old_month``, where the stored
+        row lies (null if there is none); a null ``month`` removes it. Months
+        without a changed row keep their files. ``changed`` must not read this
+        table: pass a checkpoint.
+        """
+        months = changed.select(F.explode(F.array("old_month", MONTH)).alias("m")).where("m IS NOT NULL").distinct()
+        written = sorted(r[0] for r in months.collect())
+        if written:
+            kept = self.read(written).join(changed.select(key), key, "left_anti")
+            put = changed.where(F.col(MONTH).isNotNull()).select(*kept.columns)
+            self.replace(written, kept.unionByName(put).checkpoint())
+        return written

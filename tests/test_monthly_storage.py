@@ -13,7 +13,7 @@ from stockroom.plans.loads import load_fact_sales
 from stockroom.plans.month_reload import GIVEN, reload_month, reload_sales_month
 from stockroom.plans.sales import FACT_SALES_COLUMNS
 from stockroom.sources.tables import RawTables
-from stockroom.warehouse.monthly import MonthlyTable
+from stockroom.warehouse.monthly import MonthlyTable, month_of
 
 FIXED = [c for c in FACT_SALES_COLUMNS if c not in GIVEN]
 
@@ -24,7 +24,7 @@ def table(spark):
 
 
 def test_a_month_is_read_alone_and_buckets_join_without_a_shuffle(spark, table):
-    rows = spark.range(60).select((F.col("id") % 7).alias("product_id"), (20240105 + 100 * (F.col("id") % 3)).cast("int").alias("date_id"), "id")
+    rows = spark.range(60).select((F.col("id") % 7).alias("product_id"), (202401 + F.col("id") % 3).cast("int").alias("month"), "id")
     table.create(rows)
     january = table.read([202401])
     assert january.count() == 20 and {os.path.dirname(f).rsplit("/", 1)[-1] for f in january.inputFiles()} >= {"month=202401"}
@@ -34,8 +34,8 @@ def test_a_month_is_read_alone_and_buckets_join_without_a_shuffle(spark, table):
     other.create(rows)
     joined = table.read().hint("merge").join(other.read(), "product_id")
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
-    with pytest.raises(Exception, match="no date_id"):
-        MonthlyTable(spark, table.name + "_bad", "product_id").create(rows.withColumn("date_id", F.lit(None).cast("int")))
+    with pytest.raises(Exception, match="no month"):
+        MonthlyTable(spark, table.name + "_bad", "product_id").create(rows.withColumn("month", F.lit(None).cast("int")))
 
 
 def files_by_month(spark, table):
@@ -58,7 +58,8 @@ def test_a_reload_moves_corrected_sales_and_leaves_other_months_alone(spark, tab
     ]
     feed = spark.createDataFrame(rows, schemas.SALES_FEED)
     stores, promotions = spark.createDataFrame([], schemas.STORE_MASTER), spark.createDataFrame([], schemas.PROMOTION_LIST)
-    table.create(load_fact_sales(feed.where(F.col("received_at") < F.lit(dt.datetime(2024, 11, 16))), stores, promotions, warehouse))
+    early_sales = load_fact_sales(feed.where(F.col("received_at") < F.lit(dt.datetime(2024, 11, 16))), stores, promotions, warehouse)
+    table.create(early_sales.withColumn("month", month_of("date_id")))
     ids = {r.transaction_key: r.sales_id for r in table.read().collect()}
     before = files_by_month(spark, table)
     assert reload_month(feed, stores, promotions, table, warehouse, 202411) == [202410, 202411, 202412]
