@@ -103,6 +103,11 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return Segment(number, base, path, tag)
 
+    def remove(self, segment: Segment) -> None:
+        """Delete a segment that the caller has written and no longer needs."""
+        fs, path = _fs(self.spark, segment.path)
+        fs.delete(path, True)
+
     def write(self, df: DataFrame, table: str, mode: str = "append") -> DataFrame:
         """Write with ``append``, ``overwrite``, ``errorifexists`` or ``ignore``."""
         if mode not in WRITE_MODES:
