@@ -32,8 +32,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-import stockroom
-from stockroom.session import ship_package
+from stockroom.llm.workers import prepare_workers
+
 
 #: Stands for the end-of-word mark inside the automaton; no mapped byte uses it.
 WORD_END = "\n"
@@ -219,7 +219,7 @@ def worker_encoder(content: bytes) -> WordEncoder:
 
 def shared_tokenizer(spark: SparkSession, path: str):
     """The tokenizer file's content as a broadcast variable; such files are a few megabytes."""
-    ship_package(spark, stockroom)
+    prepare_workers(spark)
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 

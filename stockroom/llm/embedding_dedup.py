@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import stockroom
 from stockroom.llm.blocks import across, block_pairs, nearest_roots
+from stockroom.llm.workers import prepare_workers
 from stockroom.operators.graph import link_components
-from stockroom.session import ensure_checkpoint_dir, ship_package
+from stockroom.session import ensure_checkpoint_dir
 
 #: Vectors a bucket should hold on average, and the most that one block compares at once.
 BUCKET_SIZE = 128
@@ -101,7 +101,7 @@ def near_vectors(
     """
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)
-    ship_package(spark, stockroom)
+    prepare_workers(spark)
     rows = embeddings.select(
         embeddings[vec_id].alias("vec_id"), embeddings[label].alias("label"), embeddings[vector].cast("array<double>").alias("vector")
     )

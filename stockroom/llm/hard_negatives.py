@@ -32,8 +32,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-import stockroom
-from stockroom.session import ensure_checkpoint_dir, ship_package
+from stockroom.llm.workers import prepare_workers
+from stockroom.session import ensure_checkpoint_dir
 
 #: Split points of a node, and rows that a leaf should hold.
 FAN_OUT = 16
@@ -171,7 +171,7 @@ class NegativeMiner:
     def __init__(self, embeddings: DataFrame, scale: float | None, sample: int, leaf_rows: int, vec_id: str, vector: str, label: str):
         self.spark = spark = embeddings.sparkSession
         ensure_checkpoint_dir(spark)
-        ship_package(spark, stockroom)
+        prepare_workers(spark)
         values = embeddings[vector].cast("array<double>")
         rows = embeddings.select(embeddings[vec_id].alias("vec_id"), embeddings[label].alias("label"), values.alias("vector"))
         finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))

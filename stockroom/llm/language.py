@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import stockroom
 from stockroom.llm.labelled import fold_of, sample_classes
-from stockroom.session import ship_package
+from stockroom.llm.workers import prepare_workers
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -133,7 +132,7 @@ def train_language_model(
 
 def fit_languages(labelled: DataFrame, per_language: int = 500, seed: int = 5) -> LanguageModel:
     """Train on about ``per_language`` texts of each language in (``lang``, ``text``) rows; on fewer of each beyond 200 languages."""
-    ship_package(labelled.sparkSession, stockroom)
+    prepare_workers(labelled.sparkSession)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +153,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 500, seed: int = 5) -
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """All columns of ``documents`` packed in ``document``, with ``lang_pred``, ``score`` and ``accepted``."""
     spark = documents.sparkSession
-    ship_package(spark, stockroom)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -34,11 +34,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import stockroom
 from stockroom.llm.blocks import across, block_pairs, nearest_roots
 from stockroom.llm.bloom import cell_bitmaps, filter_bits, key_cells, maybe_in
+from stockroom.llm.workers import prepare_workers
 from stockroom.operators.graph import link_components
-from stockroom.session import ensure_checkpoint_dir, ship_package
+from stockroom.session import ensure_checkpoint_dir
 
 #: Minimum hashes per set.
 POSITIONS = 64
@@ -121,7 +121,7 @@ def minimum_hashes(items: np.ndarray, seed: int) -> np.ndarray:
 
 def shingle_sets(documents: DataFrame, words: int, seed: int, doc_id: str, text: str) -> DataFrame:
     """One row per document: its set, the set's digest (null if empty), and its minimum hashes."""
-    ship_package(documents.sparkSession, stockroom)
+    prepare_workers(documents.sparkSession)
     source = documents.select(documents[doc_id].alias("doc_id"), documents[text].alias("text"))
     names = ["doc_id", "digest", "items", "hashes"]
     kinds = [pa.binary(), pa.binary(), pa.list_(pa.int32())]

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import stockroom
-from stockroom.session import ship_package
+from stockroom.llm.workers import prepare_workers
+
 
 #: Documents are searched together in groups of about this many bytes of text.
 GROUP_BYTES = 4_000_000
@@ -170,7 +170,7 @@ def periodic_runs(
     in words, by start and period) and ``collapsed`` (the words left, joined by
     one space).
     """
-    ship_package(documents.sparkSession, stockroom)
+    prepare_workers(documents.sparkSession)
     source = documents.select(documents[doc_id].alias("doc_id"), F.encode(documents[text].cast("string"), "UTF-8").alias("text"))
     run_type = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 

@@ -25,10 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import stockroom
 from stockroom.llm.labelled import fit_logistic, fold_of, labelled_texts, sigmoid
 from stockroom.llm.near_dedup import word_hashes
-from stockroom.session import ship_package
+from stockroom.llm.workers import prepare_workers
 
 #: Buckets of shape n-grams, of word n-grams, and steps of the share of phrases that are new.
 SHAPE_BUCKETS, WORD_BUCKETS, NEW_STEPS = 1 << 18, 1 << 20, 20
@@ -127,7 +126,7 @@ def train_quality_model(rows: list[np.ndarray], labels: np.ndarray, seed: int =
 
 def fit_quality(labelled: DataFrame, seed: int = 3) -> QualityModel:
     """Train on (``label``, ``text``) rows, a bounded number of them."""
-    ship_package(labelled.sparkSession, stockroom)
+    prepare_workers(labelled.sparkSession)
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +139,7 @@ def fit_quality(labelled: DataFrame, seed: int = 3) -> QualityModel:
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """(``doc_id``, ``score``) of every document: near 1 for good texts."""
-    ship_package(documents.sparkSession, stockroom)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

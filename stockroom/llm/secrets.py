@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import stockroom
-from stockroom.session import run_folder, ship_package
+from stockroom.llm.bloom import cell_bitmaps, filter_bits, key_cells, maybe_in
+from stockroom.llm.workers import prepare_workers
+from stockroom.session import run_folder
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.Struct
 
 def scan_blobs(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Findings of each (``blob``, ``text``) row, also of those without any."""
-    ship_package(blobs.sparkSession, stockroom)
+    prepare_workers(blobs.sparkSession)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,16 +160,20 @@ def hide_spans(text: str | None, spans: list | None) -> str | None:
 
 
 def hide_secrets(documents: DataFrame, ledger: BlobLedger, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, text: str = "text") -> DataFrame:
-    """All documents with their columns, secrets in the text replaced by a mark."""
+    """All documents with their columns, secrets in the text replaced by a mark.
+
+    A Bloom filter of the blobs with findings lets most other documents pass
+    without a shuffle and without Python.
+    """
     names = documents.columns
-    packed = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"),
-        documents[text].alias("text"),
-        F.unhex(F.sha2(F.coalesce(documents[text], F.lit("")), 256)).alias("blob"),
-    )
+    content = F.coalesce(documents[text], F.lit(""))
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"), F.unhex(F.sha2(content, 256)).alias("blob"))
     version = rules_version(rules)
-    scan_documents(packed, ledger, rules, doc_id="blob")
+    scan_documents(documents.select(documents[text].alias("text")), ledger, rules, doc_id="text")
     found = ledger.read(version).where(F.size("spans") > 0)
+    bits = filter_bits(found.count())
+    cells = found.select(F.explode(F.array(*key_cells(F.col("blob"), bits))).alias("cell")).distinct()
+    tested = maybe_in(packed, "blob", cell_bitmaps(cells), bits, "maybe_found")
 
     @F.pandas_udf("string")
     def hidden(texts, spans):
@@ -176,9 +181,10 @@ def hide_secrets(documents: DataFrame, ledger: BlobLedger, rules: tuple[Rule, ..
 
         return pd.Series([hide_spans(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    joined = packed.join(found, "blob", "left")
-    cleaned = F.when(F.col("spans").isNotNull(), hidden("text", F.coalesce("spans", F.array().cast(SPANS)))).otherwise(F.col("text"))
-    return joined.select(*[cleaned.alias(c) if c == text else F.col("document")[c].alias(c) for c in names])
+    joined = tested.where("maybe_found").join(found, "blob", "left")
+    cleaned = hidden(F.col("document")[text], F.coalesce("spans", F.array().cast(SPANS)))
+    cleaned = joined.select(*[cleaned.alias(c) if c == text else F.col("document")[c].alias(c) for c in names])
+    return tested.where(~F.col("maybe_found")).select("document.*").union(cleaned)
 
 
 def _joined(spans) -> F.Column:

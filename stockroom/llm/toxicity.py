@@ -29,9 +29,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import stockroom
 from stockroom.llm.labelled import fit_logistic, fold_of, labelled_texts, sigmoid
-from stockroom.session import ensure_checkpoint_dir, ship_package
+from stockroom.llm.workers import prepare_workers
+from stockroom.session import ensure_checkpoint_dir
 
 WORDS = re.compile(r"\w+")
 #: zstandard looks for no match in the last bytes of its input, so a window ends with some that compress by themselves.
@@ -126,7 +126,7 @@ def fit_toxicity(labelled: DataFrame, most_words: int = 20_000) -> ToxicityModel
     """Train on (``label``, ``text``) rows, a bounded number of them; label 1 marks toxic texts."""
     spark = labelled.sparkSession
     ensure_checkpoint_dir(spark)
-    ship_package(spark, stockroom)
+    prepare_workers(spark)
     labelled = labelled.select((F.col("label") == 1).cast("int").alias("label"), F.coalesce("text", F.lit("")).alias("text")).checkpoint()
     classes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     each = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}_]+")))
@@ -158,7 +158,7 @@ def fit_toxicity(labelled: DataFrame, most_words: int = 20_000) -> ToxicityModel
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """(``doc_id``, ``score``) of every document: near 1 for toxic texts."""
-    ship_package(documents.sparkSession, stockroom)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -32,8 +32,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import stockroom
-from stockroom.session import ensure_checkpoint_dir, run_folder, ship_package
+from stockroom.llm.workers import prepare_workers
+from stockroom.session import ensure_checkpoint_dir, run_folder
 
 #: Payloads below this many bytes are always stored in full.
 LEAST_SHARED = 1000
@@ -94,7 +94,7 @@ def write_monolithic(pages: DataFrame, folder: str, level: int = 3) -> DataFrame
     ``pages`` has ``page_id``, ``url``, ``payload`` (binary), ``payload_bytes``,
     ``payload_digest`` and ``refers_to``.
     """
-    ship_package(pages.sparkSession, stockroom)
+    prepare_workers(pages.sparkSession)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def split_members(source: BinaryIO, target: BinaryIO, level: int = 3) -> Iterato
 
 def normalise(archives: DataFrame, folder: str, level: int = 3) -> DataFrame:
     """Rewrite each monolithic ``archive`` with one member a record and a sidecar ``.idx``; returns the new names."""
-    ship_package(archives.sparkSession, stockroom)
+    prepare_workers(archives.sparkSession)
 
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(folder)
@@ -187,7 +187,7 @@ def read_records(archives: DataFrame, folder: str) -> DataFrame:
     Stored payloads are hashed again; a digest that differs from the record's
     own stops the job.
     """
-    ship_package(archives.sparkSession, stockroom)
+    prepare_workers(archives.sparkSession)
     kinds = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "record_type": pa.string(), "refers_to": pa.int64()}
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
