@@ -2,6 +2,10 @@
 
 Every stage works on all rows that the stage before it kept. Results between
 stages are Parquet tables in the shared folder of the session.
+
+Documents need ``doc_id``, ``text`` and ``lang``; other columns pass through
+until the last stage. A document without any letter has no language and goes,
+so null and empty texts do too. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,8 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with passwords, keys and tokens cut out of their texts."""
+    """All documents, with passwords, keys and tokens cut out of their texts; ``n_chars``, if there, is counted again."""
     cleaned = secrets.hide_secrets(docs, secrets.BlobLedger(spark, run_folder(spark, "secret-ledger")))
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
