@@ -32,7 +32,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.llm.workers import prepare_workers
+from stockroom.llm.workers import keep_in_worker, prepare_workers
 
 
 #: Stands for the end-of-word mark inside the automaton; no mapped byte uses it.
@@ -206,15 +206,9 @@ class _Chunks(dict):
         return encoded
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def worker_encoder(content: bytes) -> WordEncoder:
-    """The encoder of this Python process, built once for each tokenizer file."""
-    key = hashlib.sha256(content).hexdigest()
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(content)
-    return _encoders[key]
+    """The encoder of this Python process for a tokenizer file."""
+    return keep_in_worker(("prefixes", hashlib.sha256(content).digest()), lambda: WordEncoder(content))
 
 
 def shared_tokenizer(spark: SparkSession, path: str):

@@ -16,6 +16,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
+from stockroom.llm.workers import keep_in_worker
+
 #: Words, and what else stands between white space. A run of letters is a word of its own where white space or an
 #: ASCII symbol follows; ``'`` and ``<`` are not among those symbols, since they can begin longer pieces of text.
 WORDS = re.compile(r"[^\W\d_]++(?=[\s!-&(-/:;=-@\[-`{-~]|\Z)|[\S\x1c-\x1f]+")
@@ -98,13 +100,6 @@ def _words(text: str) -> list[str]:
     return (CHUNKS if DOTTED_I in text else WORDS).findall(text)
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
 def worker_encoder(content: bytes) -> TextEncoder:
-    """The encoder of this Python process for a tokenizer file; one at a time is kept."""
-    key = hashlib.sha256(content).hexdigest()
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(content)
-    return _encoders[key]
+    """The encoder of this Python process for a tokenizer file."""
+    return keep_in_worker(("encoding", hashlib.sha256(content).digest()), lambda: TextEncoder(content))

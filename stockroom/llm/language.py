@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.labelled import fold_of, sample_classes
-from stockroom.llm.workers import prepare_workers
+from stockroom.llm.workers import free_worker, prepare_workers
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -160,6 +160,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predicted(texts):
         import pandas as pd
 
+        free_worker()
         return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
 
     packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), predicted(F.col("text")).alias("found"))

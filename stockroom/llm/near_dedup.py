@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.blocks import across, block_pairs, nearest_roots
 from stockroom.llm.bloom import cell_bitmaps, filter_bits, key_cells, maybe_in
-from stockroom.llm.workers import prepare_workers
+from stockroom.llm.workers import free_worker, prepare_workers
 from stockroom.operators.graph import link_components
 from stockroom.session import ensure_checkpoint_dir
 
@@ -49,6 +49,8 @@ MOST_SPLITS = 2
 #: A bucket whose members share this part of their hashes is not split further.
 ALIKE = 0.5
 TEXT_BLOCK = 1 << 20
+#: Items of all sets together that are compared at once.
+RANGE_ITEMS = 1 << 19
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Code points of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Tai, Javanese, Japanese and Chinese.
 UNSPACED = (
@@ -127,6 +129,7 @@ def shingle_sets(documents: DataFrame, words: int, seed: int, doc_id: str, text:
     kinds = [pa.binary(), pa.binary(), pa.list_(pa.int32())]
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             rows = []
             for value in batch.column("text"):
@@ -197,7 +200,20 @@ def candidate_buckets(sets: DataFrame, similarity: float, recall: float, seed: i
 
 
 def intersections(sets: list[np.ndarray]) -> np.ndarray:
-    """Number of common items of every two sets."""
+    """Number of common items of every two sorted sets, counted for one range of items after the other."""
+    ranges = -(-sum(map(len, sets)) // RANGE_ITEMS)
+    if ranges <= 1:
+        return _range_intersections(sets)
+    every = np.sort(np.concatenate([items[::64] for items in sets]))
+    ends = every[np.linspace(0, len(every), ranges, endpoint=False, dtype=np.int64)[1:]]
+    cuts = [np.concatenate([[0], np.searchsorted(items, ends), [len(items)]]) for items in sets]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for k in range(ranges):
+        common += _range_intersections([items[cut[k] : cut[k + 1]] for items, cut in zip(sets, cuts)])
+    return common
+
+
+def _range_intersections(sets: list[np.ndarray]) -> np.ndarray:
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     times = np.bincount(column, minlength=len(values))
@@ -206,7 +222,7 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = max(1, (1 << 23) // len(sets))
+    width = max(1, (1 << 21) // len(sets))
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [start, start + width])
         has = np.zeros((len(sets), min(width, int(column[b - 1]) - start + 1)), dtype=np.float32)
@@ -225,7 +241,7 @@ def _compare(similarity: float):
         linked = across(linked, group["block"].to_numpy())
         if linked.any():  # a pair counts in the first bucket that both are in
             bucket = group["bucket"][0].as_py()
-            earlier = [np.array([b for b in buckets if b < bucket], dtype=np.int64) for buckets in group["buckets"].to_pylist()]
+            earlier = [np.array(sorted(b for b in buckets if b < bucket), dtype=np.int64) for buckets in group["buckets"].to_pylist()]
             if any(map(len, earlier)):
                 linked &= intersections(earlier) == 0
         names, found = group["class"].to_numpy(), linked.any(axis=1)

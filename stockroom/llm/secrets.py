@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.llm.bloom import cell_bitmaps, filter_bits, key_cells, maybe_in
-from stockroom.llm.workers import prepare_workers
+from stockroom.llm.workers import free_worker, prepare_workers
 from stockroom.session import run_folder
 
 
@@ -100,6 +100,7 @@ def scan_blobs(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         patterns = compiled(rules)
         for batch in batches:
             found = [
