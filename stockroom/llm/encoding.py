@@ -10,6 +10,7 @@ Defined cases: a null text counts as empty and has no ids.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -36,7 +37,9 @@ class TextEncoder:
     At most ``remembered`` words stay known from one group of texts to the next.
     """
 
-    def __init__(self, content: bytes, remembered: int = 400_000):
+    def __init__(self, content: bytes, remembered: int = 250_000):
+        # A task has one core; threads of the library would each hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(content)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
