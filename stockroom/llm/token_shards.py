@@ -21,8 +21,9 @@ their texts' hash. An empty table gives no shards.
 from __future__ import annotations
 
 import os
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from typing import Any, BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from stockroom.llm.bpe import default_tokenizer, shared_tokenizer
 from stockroom.llm.encoding import worker_encoder
 from stockroom.llm.warc import open_folder
+from stockroom.llm.workers import free_worker
 from stockroom.session import ensure_checkpoint_dir, run_folder
 
 #: Bits of an id for each selector; selector 0 is the escape.
@@ -180,6 +182,15 @@ class ShardReader:
         return unpack_words(words, self.escapes)[skipped : skipped + count]
 
 
+def range_ends(keys: DataFrame, parts: int) -> list[tuple[bool, Any, int]]:
+    """The last key of each of ``parts`` ranges that hold about equally many (``doc_id``, ``order``) keys; null ids come first."""
+    key = F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id", "order")
+    dealt = keys.repartitionByRange(parts, "doc_id", "order").withColumn("part", F.spark_partition_id())
+    lasts = dealt.groupBy("part").agg(F.max(key).alias("last")).collect()
+    # Keys after the last range's end are impossible, so that end isn't needed.
+    return sorted(tuple(row["last"]) for row in lasts)[:-1]
+
+
 def write_shards(
     documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -191,14 +202,30 @@ def write_shards(
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     shared = shared_tokenizer(spark, tokenizer_path)
-    source = documents.select(documents[doc_id].alias("doc_id"), documents[text].alias("text"))
     # The hash spreads rows that share one id, and orders them.
-    ordered = source.withColumn("order", F.xxhash64("text"))
-    partitions = max(source.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = ordered.repartitionByRange(partitions, "doc_id", "order").sortWithinPartitions("doc_id", "order")
+    source = documents.select(documents[doc_id].alias("doc_id"), documents[text].alias("text")).withColumn("order", F.xxhash64("text"))
+    id_type = source.schema["doc_id"].dataType.simpleString()
+    parts = max(source.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bounds = spark.sparkContext.broadcast(range_ends(source.select("doc_id", "order"), parts))
+    end = end_id.to_bytes(4, "little")
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(shared.value)
+        for batch in batches:
+            ids, orders = batch.column("doc_id"), batch.column("order")
+            keys = zip(ids.is_valid().to_pylist(), ids.to_pylist(), orders.to_pylist())
+            places = [bisect_left(bounds.value, key) for key in keys]
+            encoded = [known + end for known in encoder.encode(value.as_py() for value in batch.column("text"))]
+            columns = [pa.array(places, pa.int32()), ids, orders, pa.array(encoded, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "order", "ids"])
+
+    # Texts are encoded where they are read, so that only ids are shuffled and sorted.
+    encoded = source.mapInArrow(encode, f"part int, doc_id {id_type}, order long, ids binary")
+    ordered = encoded.repartitionById(parts, "part").sortWithinPartitions("doc_id", "order")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = worker_encoder(shared.value), TaskContext.get()
+        free_worker()
+        task = TaskContext.get()
         writer, held = None, []
         for batch in batches:
             if writer is None:
@@ -207,8 +234,8 @@ def write_shards(
                 name = f"ids-{task.partitionId():06d}-{task.taskAttemptId():08d}.s8b"
                 writer = ShardWriter(system.open_output_stream(f"{base}/{name}", compression=None, buffer_size=1 << 20))
             counts = []
-            for encoded in encoder.encode(value.as_py() for value in batch.column("text")):
-                ids = np.append(np.frombuffer(encoded, "<u4"), np.uint32(end_id))
+            for ids in batch.column("ids"):
+                ids = np.frombuffer(ids.as_buffer(), "<u4").astype(np.uint64)
                 counts.append(len(ids))
                 writer.add(ids)
             held.append(pa.record_batch({"doc_id": batch.column("doc_id"), "tokens": pa.array(counts, pa.int64())}))
