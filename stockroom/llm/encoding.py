@@ -26,7 +26,7 @@ WORDS = re.compile(r"[^\W\d_]++(?=[\s!-&(-/:;=-@\[-`{-~]|\Z)|[\S\x1c-\x1f]+")
 DOTTED_I = "\u0130"
 CHUNKS = re.compile(r"[\S\x1c-\x1f]+")
 #: Texts are encoded in groups of about this many characters.
-GROUP_CHARACTERS = 2_000_000
+GROUP_CHARACTERS = 500_000
 #: Words in one call of the library.
 CALL_WORDS = 20_000
 
@@ -37,7 +37,7 @@ class TextEncoder:
     At most ``remembered`` words stay known from one group of texts to the next.
     """
 
-    def __init__(self, content: bytes, remembered: int = 400_000):
+    def __init__(self, content: bytes, remembered: int = 250_000):
         # A task has one core; threads of the library would each hold memory of their own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(content)

@@ -215,12 +215,15 @@ def write_shards(
             ids, orders = batch.column("doc_id"), batch.column("order")
             keys = zip(ids.is_valid().to_pylist(), ids.to_pylist(), orders.to_pylist())
             places = [bisect_left(bounds.value, key) for key in keys]
-            encoded = [known + end for known in encoder.encode(value.as_py() for value in batch.column("text"))]
-            columns = [pa.array(places, pa.int32()), ids, orders, pa.array(encoded, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "order", "ids"])
+            encoded = [np.frombuffer(known + end, "<u4") for known in encoder.encode(value.as_py() for value in batch.column("text"))]
+            counts = pa.array(map(len, encoded), pa.int64())
+            # Two bytes an id where they suffice.
+            narrow = pa.array([(k.astype("<u2") if k.max() < 1 << 16 else k).tobytes() for k in encoded], pa.binary())
+            columns = [pa.array(places, pa.int32()), ids, orders, counts, narrow]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "order", "tokens", "ids"])
 
     # Texts are encoded where they are read, so that only ids are shuffled and sorted.
-    encoded = source.mapInArrow(encode, f"part int, doc_id {id_type}, order long, ids binary")
+    encoded = source.mapInArrow(encode, f"part int, doc_id {id_type}, order long, tokens long, ids binary")
     ordered = encoded.repartitionById(parts, "part").sortWithinPartitions("doc_id", "order")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,12 +236,10 @@ def write_shards(
                 system.create_dir(base, recursive=True)
                 name = f"ids-{task.partitionId():06d}-{task.taskAttemptId():08d}.s8b"
                 writer = ShardWriter(system.open_output_stream(f"{base}/{name}", compression=None, buffer_size=1 << 20))
-            counts = []
-            for ids in batch.column("ids"):
-                ids = np.frombuffer(ids.as_buffer(), "<u4").astype(np.uint64)
-                counts.append(len(ids))
-                writer.add(ids)
-            held.append(pa.record_batch({"doc_id": batch.column("doc_id"), "tokens": pa.array(counts, pa.int64())}))
+            for ids, count in zip(batch.column("ids"), batch.column("tokens").to_pylist()):
+                data = ids.as_buffer()
+                writer.add(np.frombuffer(data, f"<u{data.size // count}").astype(np.uint64))
+            held.append(pa.record_batch({"doc_id": batch.column("doc_id"), "tokens": batch.column("tokens")}))
         if writer is not None:
             total = writer.close(pa.Table.from_batches(held))
             writer.file.close()
