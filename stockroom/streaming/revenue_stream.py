@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.functions import dates, money
-from stockroom.schemas import SALES_FEED
 from stockroom.session import ensure_checkpoint_dir
+from stockroom.streaming.sales_stream import read_table_stream
 from stockroom.warehouse.sinks import Segment, Warehouse
 
 OPEN_TABLE = "store_daily_revenue_open"
@@ -151,19 +151,10 @@ def daily_revenue(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def run_daily_revenue_stream(
-    spark: SparkSession, folder: str, warehouse: Warehouse, pattern: str = "*", files_per_trigger: int = 1
-) -> DataFrame:
-    from stockroom.streaming.sales_stream import read_file_stream
-
-    stream = read_file_stream(spark, folder, SALES_FEED, pattern, files_per_trigger)
-    query = start_daily_revenue(stream, warehouse, f"{warehouse.root}/_checkpoints/daily_revenue")
-    query.awaitTermination()
-    return daily_revenue(warehouse)
-
-
 def store_daily_revenue_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.session import run_folder
 
     warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
-    return run_daily_revenue_stream(spark, source_dir, warehouse, pattern="sales_feed.parquet")
+    stream = read_table_stream(spark, source_dir, "sales_feed")
+    start_daily_revenue(stream, warehouse, f"{warehouse.root}/_checkpoints/daily_revenue").awaitTermination()
+    return daily_revenue(warehouse)

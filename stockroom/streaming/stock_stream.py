@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.operators.dedup import latest_per_key
-from stockroom.schemas import STOCK_MOVES
+from stockroom.streaming.sales_stream import read_table_stream
 from stockroom.warehouse.sinks import Warehouse
 
 UPDATES_TABLE = "current_stock_updates"
@@ -59,19 +59,10 @@ def current_stock(warehouse: Warehouse) -> DataFrame:
     return warehouse.overwrite(latest, "current_stock")
 
 
-def run_stock_stream(
-    spark: SparkSession, folder: str, warehouse: Warehouse, pattern: str = "*", files_per_trigger: int = 1
-) -> DataFrame:
-    from stockroom.streaming.sales_stream import read_file_stream
-
-    stream = read_file_stream(spark, folder, STOCK_MOVES, pattern, files_per_trigger)
-    query = start_stock_balance(stream, warehouse, f"{warehouse.root}/_checkpoints/stock_stream")
-    query.awaitTermination()
-    return current_stock(warehouse)
-
-
 def stock_stream_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from stockroom.session import run_folder
 
     warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
-    return run_stock_stream(spark, source_dir, warehouse, pattern="stock_moves.parquet")
+    stream = read_table_stream(spark, source_dir, "stock_moves")
+    start_stock_balance(stream, warehouse, f"{warehouse.root}/_checkpoints/stock_stream").awaitTermination()
+    return current_stock(warehouse)

@@ -68,3 +68,15 @@ def test_daily_revenue_counts_first_arrival_and_late_rows(spark, tmp_path):
     from decimal import Decimal
 
     assert out == [("S1", dt.date(2024, 3, 1), 1, Decimal("3.00"), 1)]
+
+
+def test_streamed_tables_may_be_folders_of_files(spark, tmp_path, sf0001):
+    raw = RawTables(spark, sf0001)
+    folder = str(tmp_path / "tables")
+    for name in ("stock_moves", "sales_feed", "store_master", "promotion_list"):
+        getattr(raw, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    stock = stock_stream.stock_stream_balance_job(spark, folder)
+    assert sorted(map(tuple, stock.collect())) == sorted(map(tuple, stock_stream.stock_balance(raw.stock_moves).collect()))
+    for job in (sales_stream.sales_stream_load_job, revenue_stream.store_daily_revenue_stream_job):
+        of_folder, of_file = (job(spark, source).drop("sales_id", "created_timestamp") for source in (folder, sf0001))
+        assert of_file.count() and of_folder.exceptAll(of_file).isEmpty() and of_file.exceptAll(of_folder).isEmpty()
