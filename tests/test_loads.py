@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.plans.customers import merge_customers, upsert_customers
-from stockroom.plans.loads import ResumableLoad, incremental_sales_load, load_fact_sales
+from stockroom.plans.loads import COMMITS, ResumableLoad, incremental_sales_load, load_fact_sales
 from stockroom.schemas import CUSTOMER_DOCS
 from stockroom.sources.tables import RawTables
 
@@ -51,6 +51,19 @@ def test_resumable_load_equals_full_load_after_stop(spark, warehouse, sf0001):
     assert a == sorted(tuple(r) for r in again.select(*FIXED).collect())
 
 
+def test_resumable_load_scans_a_feed_of_many_pages_few_times(spark, warehouse, sf0001):
+    raw = RawTables(spark, sf0001)
+    # Made-up page numbers: far more pages than commits, with a wide gap.
+    page = F.pmod(F.xxhash64("transaction_key"), F.lit(1000))
+    feed = raw.sales_feed.withColumn("batch_id", F.when(page < 500, page).otherwise(page + 10**12)).localCheckpoint()
+    load = ResumableLoad(warehouse)
+    assert load.run(feed, raw.store_master, raw.promotion_list, stop_after=3) is None
+    resumed = load.run(feed, raw.store_master, raw.promotion_list)
+    assert len(warehouse.segments("fact_sales_versions")) <= 3 + COMMITS
+    full = load_fact_sales(feed, raw.store_master, raw.promotion_list, warehouse.__class__(spark, warehouse.root + "-full"))
+    assert sorted(map(repr, resumed.select(*FIXED).collect())) == sorted(map(repr, full.select(*FIXED).collect()))
+
+
 def test_customer_merge_idempotent_and_order_free(spark, warehouse):
     t = dt.datetime(2024, 1, 1)
     # Made-up customer documents for the test.
