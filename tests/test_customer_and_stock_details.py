@@ -106,3 +106,23 @@ def test_a_repeated_incremental_load_writes_no_file(spark, warehouse):
     assert load_fact_sales(feed, *none, warehouse, mode="incremental").count() == 1 and stored() == before
     corrected = feed.union(spark.createDataFrame([("b", 2, "2024-01-01 10:00:00", "S1", 1, 1, None, 3, 1.0, 0.0, 0.0, None, T(2024, 1, 3))], schemas.SALES_FEED))
     assert load_fact_sales(corrected, *none, warehouse, mode="incremental").count() == 2
+
+
+def test_events_without_a_key_are_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up events, all but a few without a key.
+    key = F.when(F.col("id") < 5, F.col("id"))
+    events = spark.range(1000).select(key.alias("k"), F.col("id").alias("event"), F.lit(5).alias("at")).localCheckpoint()
+    versions = spark.createDataFrame([(1, None, 3, "old"), (1, 3, None, "new")], "k long, valid_from int, valid_to int, name string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = join_valid_version(events, versions, ["k"], "at", "name").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(row.event for row in found) == list(range(1000))
+    assert [row.event for row in found if row.name] == [1] and len({row.task for row in found if row.k is None}) > 1
