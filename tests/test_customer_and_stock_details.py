@@ -9,7 +9,7 @@ from stockroom.operators.asof import join_valid_version
 from stockroom.plans.customer_details import customer_details_at_sale
 from stockroom.plans.customers import customer_history
 from stockroom.plans.loads import load_fact_sales
-from stockroom.plans.misspelt_customers import misspelt_customer_groups
+from stockroom.plans.misspelt_customers import misspelt_customer_groups, one_change_links
 from stockroom.plans.sales_reports import daily_revenue_outliers
 from stockroom.plans.stock_cost import receipts_on_hand, stock_value_at_cost, with_unit_cost
 
@@ -68,6 +68,13 @@ def test_misspelt_names_equal_a_comparison_of_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == expected and ("same", "case", 2) in expected
 
 
+def test_what_remains_of_names_is_shuffled_once(spark):
+    people = spark.createDataFrame([(1, "00501\x01ann lee"), (2, "00501\x01ann le"), (3, "00501\x01nan lee"), (4, "00502\x01ann lee")], "id long, person string")
+    links = one_change_links(people)
+    assert {frozenset(link) for link in links.collect()} == {frozenset({1, 2}), frozenset({1, 3})}
+    assert links._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
 def test_sales_without_a_store_have_outlying_days_too(spark):
     sales = [(None, dt.date(2024, 1, 1) + dt.timedelta(days=k), D(100 if k == 20 else 1)) for k in range(30)]
     rows = daily_revenue_outliers(spark.createDataFrame(sales, "store_key string, sale_day date, total_amount decimal(10,2)")).collect()
