@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,14 +23,18 @@ from stockroom.llm.workers import keep_in_worker
 
 #: Words, and what else stands between white space. A run of letters is a word of its own where white space or an
 #: ASCII symbol follows; ``'`` and ``<`` are not among those symbols, since they can begin longer pieces of text.
-WORDS = re.compile(r"[^\W\d_]++(?=[\s!-&(-/:;=-@\[-`{-~]|\Z)|[\S\x1c-\x1f]+")
+#: Latin letters come first, as a class of their own is found faster.
+WORDS = re.compile(
+    r"[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\s!-&(-/:;=-@\[-`{-~]|\Z)"
+    r"|[^\W\d_]++(?=[\s!-&(-/:;=-@\[-`{-~]|\Z)|[\S\x1c-\x1f]+"
+)
 #: The only letter whose small form is a letter with a mark, which would join symbols after it.
 DOTTED_I = "\u0130"
 CHUNKS = re.compile(r"[\S\x1c-\x1f]+")
 #: Texts are encoded in groups of about this many characters.
-GROUP_CHARACTERS = 500_000
+GROUP_CHARACTERS = 1_000_000
 #: Words in one call of the library.
-CALL_WORDS = 20_000
+CALL_WORDS = 5_000
 
 
 class TextEncoder:
@@ -51,6 +57,13 @@ class TextEncoder:
         mark = self.tokenizer.model.end_of_word_suffix
         if mark:
             self.word_ends[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+        self.keeps_letters = self._keeps(ascii_lowercase)
+
+    def _keeps(self, word: str) -> bool:
+        """Whether the tokenizer hands this word to its model as it is."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        kept = normalizer.normalize_str(word) if normalizer else word
+        return kept == word and (not cutter or [piece for piece, _ in cutter.pre_tokenize_str(word)] == [word])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, in order."""
@@ -75,11 +88,21 @@ class TextEncoder:
     def _learn(self, words: set[str]) -> None:
         plain = [word for word in words if word.isalpha()]
         other = list(words.difference(plain))
+        if self.keeps_letters:
+            self._encode_letters(word for word in plain if word.isascii())
+            plain = [word for word in plain if not word.isascii()]
         # The library's own result takes much more room than the ids, so it is asked for few words at a time.
         for some, encode in ((plain, self._encode_plain), (other, self._encode_each)):
             for first in range(0, len(some), CALL_WORDS):
                 encode(some[first : first + CALL_WORDS])
 
+    def _encode_letters(self, words: Iterable[str]) -> None:
+        """Words of ASCII letters, which need nothing but the tokenizer's model."""
+        model = self.tokenizer.model
+        for word in words:
+            ids = [token.id for token in model.tokenize(word.lower())]
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+
     def _encode_plain(self, words: list[str]) -> None:
         """Words of letters alone, encoded as one text and cut after each end of a word."""
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")

@@ -215,11 +215,13 @@ def write_shards(
             ids, orders = batch.column("doc_id"), batch.column("order")
             keys = zip(ids.is_valid().to_pylist(), ids.to_pylist(), orders.to_pylist())
             places = [bisect_left(bounds.value, key) for key in keys]
-            encoded = [np.frombuffer(known + end, "<u4") for known in encoder.encode(value.as_py() for value in batch.column("text"))]
-            counts = pa.array(map(len, encoded), pa.int64())
-            # Two bytes an id where they suffice.
-            narrow = pa.array([(k.astype("<u2") if k.max() < 1 << 16 else k).tobytes() for k in encoded], pa.binary())
-            columns = [pa.array(places, pa.int32()), ids, orders, counts, narrow]
+            counts, narrow = [], []
+            for known in encoder.encode(value.as_py() for value in batch.column("text")):
+                wide = np.frombuffer(known + end, "<u4")
+                counts.append(len(wide))
+                # Two bytes an id where they suffice.
+                narrow.append((wide.astype("<u2") if wide.max() < 1 << 16 else wide).tobytes())
+            columns = [pa.array(places, pa.int32()), ids, orders, pa.array(counts, pa.int64()), pa.array(narrow, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "order", "tokens", "ids"])
 
     # Texts are encoded where they are read, so that only ids are shuffled and sorted.
