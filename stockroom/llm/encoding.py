@@ -1,8 +1,10 @@
 """Token ids of whole texts through the ``tokenizers`` library, each distinct word encoded once.
 
 A word-level tokenizer never joins letters across white space, so the ids of a
-text are the ids of its words in a row. The library sees only words that this
-process hasn't met lately, many in one call, and the rest are looked up.
+text are the ids of its words in a row. Arrow cuts a group of texts at white
+space and finds what is distinct among the pieces; each of those is looked up
+once. The library sees only words that this process hasn't met lately, many in
+one call.
 
 Defined cases: a null text counts as empty and has no ids.
 """
@@ -17,6 +19,8 @@ from collections.abc import Iterable, Iterator
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stockroom.llm.workers import keep_in_worker
@@ -31,8 +35,8 @@ WORDS = re.compile(
 #: The only letter whose small form is a letter with a mark, which would join symbols after it.
 DOTTED_I = "\u0130"
 CHUNKS = re.compile(r"[\S\x1c-\x1f]+")
-#: Texts are encoded in groups of about this many characters.
-GROUP_CHARACTERS = 1_000_000
+#: Texts are encoded in groups of about this many bytes; a word that a group repeats is looked up once.
+GROUP_BYTES = 4_000_000
 #: Words in one call of the library.
 CALL_WORDS = 5_000
 
@@ -65,25 +69,51 @@ class TextEncoder:
         kept = normalizer.normalize_str(word) if normalizer else word
         return kept == word and (not cutter or [piece for piece, _ in cutter.pre_tokenize_str(word)] == [word])
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.StringArray | Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, in order."""
-        group, size = [], 0
-        for text in texts:
-            group.append(_words(text) if text else [])
-            size += len(text or "")
-            if size >= GROUP_CHARACTERS:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, group: list[list[str]]) -> list[bytes]:
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        rows = max(1, len(texts) * GROUP_BYTES // max(texts.nbytes, 1))
+        for first in range(0, len(texts), rows):
+            yield from self._encode_group(texts.slice(first, rows))
+
+    def _encode_group(self, texts: pa.StringArray) -> Iterator[bytes]:
+        # Beyond ASCII the tokenizer's own order of normalisation counts.
+        texts = pc.if_else(pc.string_is_ascii(texts), pc.ascii_lower(texts), texts)
+        chunks = pc.ascii_split_whitespace(texts)
+        distinct = chunks.flatten().dictionary_encode()
+        ids = pa.array(self._look_up(_to_list(distinct.dictionary)), pa.large_binary()).take(distinct.indices)
+        # The ids of a text's chunks lie next to each other.
+        _, ends, data = ids.buffers()
+        places = np.frombuffer(ends, "<i8")[chunks.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        data = memoryview(data or b"")
+        for start, end in zip(places, places[1:]):
+            yield bytes(data[start:end])
+
+    def _look_up(self, chunks: list[str]) -> list[bytes]:
         if 2 * len(self.known) >= self.remembered:
             self.older, self.known = self.known, {}
-        unseen = set().union(*group).difference(self.known)
-        for word in unseen & self.older.keys():
-            self.known[word] = self.older[word]
-        self._learn(unseen - self.older.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in group]
+        found = self._remember(chunks)
+        unseen = [place for place, ids in enumerate(found) if ids is None]
+        cut = {place: _words(chunk) for place in unseen if not (chunk := chunks[place]).isalpha()}
+        pieces = list(set().union(*cut.values()))
+        words = {word for word, ids in zip(pieces, self._remember(pieces)) if ids is None}
+        words.update(chunks[place] for place in unseen if place not in cut)
+        self._learn(words)
+        for place in unseen:
+            chunk = chunks[place]
+            if place in cut:
+                self.known[chunk] = b"".join([self.known[word] for word in cut[place]])
+            found[place] = self.known[chunk]
+        return found
+
+    def _remember(self, words: list[str]) -> list[bytes | None]:
+        """Ids of words that were met lately, which are kept for longer; None for the others."""
+        found = list(map(self.known.get, words))
+        if self.older:
+            for place, ids in enumerate(found):
+                if ids is None and (ids := self.older.get(words[place])) is not None:
+                    found[place] = self.known[words[place]] = ids
+        return found
 
     def _learn(self, words: set[str]) -> None:
         plain = [word for word in words if word.isalpha()]
@@ -119,6 +149,14 @@ class TextEncoder:
             self.known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
 
 
+def _to_list(chunks: pa.StringArray) -> list[str]:
+    """Chunks hold no line break, so they are converted as one string."""
+    if not len(chunks):
+        return []
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(chunks)], pa.int32()), chunks), "\n")
+    return joined[0].as_py().split("\n")
+
+
 def _words(text: str) -> list[str]:
     if text.isascii():
         return WORDS.findall(text.lower())

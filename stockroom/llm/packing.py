@@ -129,7 +129,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, e
         encoder, task, seen = worker_encoder(shared.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, owners = [], []
-            for row, encoded in enumerate(encoder.encode(value.as_py() for value in batch.column("text"))):
+            for row, encoded in enumerate(encoder.encode(batch.column("text"))):
                 ids = memoryview(encoded + end)
                 for piece, start in enumerate(range(0, len(ids), most)):
                     part = ids[start : start + most]

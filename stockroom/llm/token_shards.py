@@ -216,7 +216,7 @@ def write_shards(
             keys = zip(ids.is_valid().to_pylist(), ids.to_pylist(), orders.to_pylist())
             places = [bisect_left(bounds.value, key) for key in keys]
             counts, narrow = [], []
-            for known in encoder.encode(value.as_py() for value in batch.column("text")):
+            for known in encoder.encode(batch.column("text")):
                 wide = np.frombuffer(known + end, "<u4")
                 counts.append(len(wide))
                 # Two bytes an id where they suffice.

@@ -68,6 +68,25 @@ def test_word_by_word_encoding_equals_the_tokenizers_library():
             assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_a_repeated_word_is_looked_up_once_for_a_group_of_texts():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *key):
+            self.lookups += 1
+            return super().get(*key)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    encoder = encoding.TextEncoder(open(bpe.default_tokenizer(), "rb").read())
+    encoder.known = Counted()
+    first, second = encoder.encode(["river stone, " * 500, "stone, river " * 500])
+    assert first != second and len(first) == len(second)
+    assert encoder.known.lookups < 20
+
+
 def test_shards_hold_every_document_in_order(spark, tmp_path):
     draw = random.Random(3)
     words = "river stone cloud paper green seven light".split()
