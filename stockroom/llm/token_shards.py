@@ -253,6 +253,24 @@ def write_shards(
     return shards.select("position", "shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"), "ids")
 
 
+def shard_documents(shard: ShardReader, before: int = 0) -> Iterator[pa.RecordBatch]:
+    """Documents of one shard that has ``before`` ids ahead of it, about ``PACK_IDS`` ids at a time."""
+    ends = np.cumsum(shard.documents["tokens"].to_numpy())
+    first, at = 0, 0
+    while first < len(ends):
+        # One document at least.
+        stop = max(first + 1, int(np.searchsorted(ends, at + PACK_IDS, side="right")))
+        cuts = np.concatenate([[at], ends[first:stop]]) - at
+        # The column lies over the ids themselves. Arrow never frees what it converts from a memoryview.
+        places, data = (4 * cuts).astype(np.int32), shard.read(at, int(cuts[-1])).astype("<u4")
+        yield pa.record_batch({
+            "doc_id": shard.documents["doc_id"].slice(first, stop - first).combine_chunks(),
+            "start": pa.array(before + at + cuts[:-1]),
+            "ids": pa.Array.from_buffers(pa.binary(), stop - first, [None, pa.py_buffer(places), pa.py_buffer(data)]),
+        })
+        first, at = stop, int(ends[stop - 1])
+
+
 def read_shards(shards: DataFrame, folder: str, id_type: str = "long") -> DataFrame:
     """Documents of written shards: ``doc_id``, ``start`` (ids before it in all shards) and ``ids``
     (binary, little-endian unsigned 32-bit)."""
@@ -261,20 +279,7 @@ def read_shards(shards: DataFrame, folder: str, id_type: str = "long") -> DataFr
         for batch in batches:
             for name, before in zip(batch.column("shard").to_pylist(), batch.column("start").to_pylist()):
                 with system.open_input_file(f"{base}/{name}") as file:
-                    shard = ShardReader(file)
-                    ends = np.cumsum(shard.documents["tokens"].to_numpy())
-                    first, at = 0, 0
-                    while first < len(ends):
-                        # As many documents as hold about PACK_IDS ids, one at least.
-                        stop = max(first + 1, int(np.searchsorted(ends, at + PACK_IDS, side="right")))
-                        data = memoryview(shard.read(at, int(ends[stop - 1]) - at).astype("<u4").tobytes())
-                        cuts = np.concatenate([[at], ends[first:stop]]) - at
-                        yield pa.record_batch({
-                            "doc_id": shard.documents["doc_id"].slice(first, stop - first).combine_chunks(),
-                            "start": pa.array(before + at + cuts[:-1]),
-                            "ids": pa.array([data[4 * a : 4 * b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.binary()),
-                        })
-                        first, at = stop, int(ends[stop - 1])
+                    yield from shard_documents(ShardReader(file), before)
 
     files = max(int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     return shards.repartition(files, "shard").mapInArrow(read, f"doc_id {id_type}, start long, ids binary")

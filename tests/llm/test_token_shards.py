@@ -53,6 +53,32 @@ def test_a_shard_is_read_from_any_position(tmp_path, monkeypatch):
             assert (reader.read(start, count) == everything[start : start + count]).all()
 
 
+def test_reading_a_shard_keeps_no_ids_in_memory(tmp_path, monkeypatch):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    monkeypatch.setattr(token_shards, "PACK_IDS", 20_000)
+    ids, system, path = np.arange(1_000_000, dtype=np.uint64) % 50_000, fs.LocalFileSystem(), str(tmp_path / "shard")
+    with system.open_output_stream(path) as file:
+        writer = token_shards.ShardWriter(file)
+        writer.add(ids)
+        writer.close(pa.table({"doc_id": range(1000), "tokens": [1000] * 1000}))
+    with system.open_input_file(path) as file:
+        shard, at = token_shards.ShardReader(file), 0
+        tracemalloc.start()
+        try:
+            for batch in token_shards.shard_documents(shard, 7):
+                for start, found in zip(batch["start"].to_pylist(), batch["ids"].to_pylist()):
+                    assert start == 7 + at and found == ids[at : at + 1000].astype("<u4").tobytes()
+                    at += 1000
+            del batch, found
+            kept, _ = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+    assert at == len(ids) and kept < 500_000
+
+
 def test_word_by_word_encoding_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
 
