@@ -42,3 +42,15 @@ def test_names_and_day_parts(spark):
     assert row.m == "January  " and row.n == "Sunday   " and row.w == 0
     hours = spark.range(24).select(dates.day_part(F.col("id")).alias("p")).groupBy("p").count().collect()
     assert {r.p: r["count"] for r in hours} == {"Morning": 7, "Afternoon": 5, "Evening": 4, "Night": 8}
+
+
+def test_plain_sale_dates_are_cast_and_read_as_the_strict_parser_reads_them(spark):
+    # Made up for this test.
+    texts = ["2024-02-29 23:59:59", " 2024-01-05 00:00:00 ", "2023-02-29 10:00:00", "2024-01-05 24:00:00", "2024-01-05 10:00:60",
+             "2024-01-05T10:00:00", "2024-1-05 10:00:00", "2024-01-05 10:00:00\n", "2024-01-05", "0000-01-05 10:00:00",
+             "0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59", "+12024-01-05 10:00:00", "", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("read", dates.strict_timestamp("t"))
+    parsed = F.when(dates.is_strict_timestamp("t"), F.to_timestamp_ntz(F.trim("t"), F.lit(dates.SALE_TS_FORMAT)))
+    assert frame.where(~F.col("read").eqNullSafe(parsed)).select("t").collect() == []
+    assert frame.where("t = '2024-02-29 23:59:59'").first().read == dt.datetime(2024, 2, 29, 23, 59, 59)
+    assert "try_cast" in frame._jdf.queryExecution().analyzed().toString().lower()
